@@ -27,9 +27,14 @@ def row_hash(columns: Sequence[Column | str]) -> Column:
     return F.sha2(F.concat_ws(SEPARATOR, *parts), 256)
 
 
-def as_timestamp(at: datetime | None) -> Column:
-    """A load time as a timestamp literal, or the query start time."""
-    return F.current_timestamp() if at is None else F.lit(at).cast("timestamp")
+def as_timestamp(at: datetime | Column | None) -> Column:
+    """A load time: a datetime literal, a timestamp Column (one load time per
+    row, e.g. per month), or the query start time when None."""
+    if at is None:
+        return F.current_timestamp()
+    if isinstance(at, Column):
+        return at.cast("timestamp")
+    return F.lit(at).cast("timestamp")
 
 
 def null_timestamp() -> Column:

@@ -110,19 +110,21 @@ def apply_updates(target: DataFrame, changed: DataFrame, keys: Sequence[str],
     fingerprint, and ``at`` as update time. Other rows pass through; nothing
     is inserted or deleted. ``changed`` must hold one row per key.
     """
-    upd = (changed.where(all_present(keys))
-                  .select(*[F.col(c).alias(f"__u_{c}") for c in target.columns if c in changed.columns]))
-    cond = reduce(lambda a, b: a & b, [F.col(k) == F.col(f"__u_{k}") for k in keys])
-    joined = target.join(upd, cond, "left")
-    matched = F.col(f"__u_{keys[0]}").isNotNull()
+    shared = [c for c in target.columns if c in changed.columns]
+    t = target.alias("t")
+    u = (changed.where(all_present(keys)).select(*shared)
+                .withColumn(_IN_SOURCE, F.lit(True)).alias("u"))
+    cond = reduce(lambda a, b: a & b, [F.col(f"t.{k}") == F.col(f"u.{k}") for k in keys])
+    joined = t.join(u, cond, "left")
+    matched = F.col(f"u.{_IN_SOURCE}").isNotNull()
     out = []
     for c in target.columns:
         if c == audit.updated_at:
-            out.append(F.when(matched, as_timestamp(at)).otherwise(F.col(c)).alias(c))
-        elif f"__u_{c}" in joined.columns:
-            out.append(F.coalesce(F.col(f"__u_{c}"), F.col(c)).alias(c))
+            out.append(F.when(matched, as_timestamp(at)).otherwise(F.col(f"t.{c}")).alias(c))
+        elif c in shared:
+            out.append(F.coalesce(F.col(f"u.{c}"), F.col(f"t.{c}")).alias(c))
         else:
-            out.append(F.col(c))
+            out.append(F.col(f"t.{c}").alias(c))
     return joined.select(*out)
 
 
@@ -190,20 +192,20 @@ def upsert(target: DataFrame | None, snapshot: DataFrame, spec: TableSpec,
         return UpsertResult(counted, obs)
     check_schemas(snap, target, spec.name)
     cols = target.columns
-    src = kept.select(*[F.col(c).alias(f"__s_{c}") for c in cols], F.lit(True).alias(_IN_SOURCE))
-    tgt = target.withColumn(_IN_TARGET, F.lit(True))
-    cond = reduce(lambda x, y: x & y, [F.col(k) == F.col(f"__s_{k}") for k in keys])
+    src = kept.select(*cols).withColumn(_IN_SOURCE, F.lit(True)).alias("s")
+    tgt = target.withColumn(_IN_TARGET, F.lit(True)).alias("t")
+    cond = reduce(lambda x, y: x & y, [F.col(f"t.{k}") == F.col(f"s.{k}") for k in keys])
     joined = tgt.join(src, cond, "full_outer")
-    in_s, in_t = F.col(_IN_SOURCE).isNotNull(), F.col(_IN_TARGET).isNotNull()
+    in_s, in_t = F.col(f"s.{_IN_SOURCE}").isNotNull(), F.col(f"t.{_IN_TARGET}").isNotNull()
     is_new = in_s & ~in_t
-    is_changed = in_s & in_t & (F.col(f"__s_{a.fingerprint}") != F.col(a.fingerprint))
+    is_changed = in_s & in_t & (F.col(f"s.{a.fingerprint}") != F.col(f"t.{a.fingerprint}"))
     out = []
     for c in cols:
-        s, t = F.col(f"__s_{c}"), F.col(c)
+        sc, tc = F.col(f"s.{c}"), F.col(f"t.{c}")
         if c == a.updated_at:
-            merged = F.when(is_new, s).when(is_changed, as_timestamp(at)).otherwise(t)
+            merged = F.when(is_new, sc).when(is_changed, as_timestamp(at)).otherwise(tc)
         else:
-            merged = F.when(is_new, s).when(is_changed, F.coalesce(s, t)).otherwise(t)
+            merged = F.when(is_new, sc).when(is_changed, F.coalesce(sc, tc)).otherwise(tc)
         out.append(merged.alias(c))
     status = (F.when(is_new, STATUS_NEW).when(is_changed, STATUS_CHANGED)
                .when(in_s, STATUS_UNCHANGED))

@@ -6,7 +6,7 @@ and can be fused with whatever reads or writes around it.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -35,19 +35,22 @@ def map_columns(df: DataFrame, selector: Callable[[str, DataType], bool],
     ])
 
 
-def with_audit(df: DataFrame, spec: TableSpec, at: datetime | None = None) -> DataFrame:
+def with_audit(df: DataFrame, spec: TableSpec, at: datetime | Column | None = None,
+               carry: Sequence[str] = ()) -> DataFrame:
     """Append the load time, a NULL update time and the row fingerprint over
-    the business columns, in the spec's order."""
+    the business columns, in the spec's order; ``carry`` columns follow,
+    unhashed."""
     a = spec.audit
     return df.select(
         *[F.col(c) for c in spec.business_columns],
         as_timestamp(at).alias(a.loaded_at),
         null_timestamp().alias(a.updated_at),
         row_hash(spec.business_columns).alias(a.fingerprint),
+        *[F.col(c) for c in carry],
     )
 
 
-def clean(df: DataFrame, spec: TableSpec) -> DataFrame:
+def clean(df: DataFrame, spec: TableSpec, carry: Sequence[str] = ()) -> DataFrame:
     """Dates, table rules and derived columns, then text normalization of
     every string column. Rules see the raw values: codes are decoded before
     any trimming, so this must run on raw rows only, and only once."""
@@ -63,14 +66,22 @@ def clean(df: DataFrame, spec: TableSpec) -> DataFrame:
             cleaned[c] = raw[c]
     for name, rule in spec.derived:
         cleaned[name] = rule(cleaned)
-    typed = df.select(*[cleaned[c].alias(c) for c in spec.business_columns])
-    return map_columns(typed, lambda _n, t: isinstance(t, StringType), normalize_text)
+    typed = df.select(*[cleaned[c].alias(c) for c in spec.business_columns], *carry)
+    return map_columns(typed, lambda n, t: n not in carry and isinstance(t, StringType), normalize_text)
 
 
-def standardize(df: DataFrame, spec: TableSpec, at: datetime | None = None) -> DataFrame:
+def standardize(df: DataFrame, spec: TableSpec, at: datetime | Column | None = None,
+                carry: Sequence[str] = ()) -> DataFrame:
     """Raw layout rows to Silver rows: ``clean`` then the audit columns and
-    fingerprint. Extra input columns (provenance) are dropped."""
+    fingerprint. Other input columns are dropped, except ``carry`` columns
+    (such as the month), which are appended unchanged and not hashed."""
     missing = [c for c in spec.columns if c not in df.columns]
     if missing:
         raise ValueError(f"{spec.name}: raw input lacks columns {missing}")
-    return with_audit(clean(df.select(*spec.columns), spec), spec, at)
+    carry = tuple(carry)
+    if isinstance(at, Column):
+        df = df.withColumn("__at", at)
+        at = F.col("__at")
+        return with_audit(clean(df.select(*spec.columns, *carry, "__at"), spec, carry + ("__at",)),
+                          spec, at, carry)
+    return with_audit(clean(df.select(*spec.columns, *carry), spec, carry), spec, at, carry)

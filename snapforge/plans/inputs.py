@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapforge.registry import ESTABLISHMENTS, MUNICIPALITIES
@@ -55,6 +55,12 @@ def load_time(month: str) -> datetime:
     return datetime(int(m.group(1)), int(m.group(2)), 5, 8, 0, 0, tzinfo=timezone.utc)
 
 
+def load_time_of(month: Column) -> Column:
+    """The scheduled load time of each row's month (day 5, 08:00 UTC)."""
+    return F.make_timestamp(F.substring(month, 1, 4).cast("int"), F.substring(month, 6, 2).cast("int"),
+                            F.lit(5), F.lit(8), F.lit(0), F.lit(0), F.lit("UTC"))
+
+
 def months_of(raw: DataFrame) -> list[str]:
     """Distinct months present, in order (a handful of values)."""
     return sorted(r[0] for r in raw.select("ref_month").distinct().collect() if r[0] is not None)
