@@ -1,0 +1,266 @@
+"""The registry jobs restated as DuckDB SQL over the landed tables.
+
+These statements are an independent formulation of what the Spark jobs
+compute, used by the tests to check them row for row: the tables are
+registered as views under their own names (``establishment_raw``,
+``municipality_raw``, ``landing_listing``, ``refresh_requests``). The Gold
+history in particular is stated here in one pass with window functions
+(the stored fingerprint is always the one of a key's latest appearance;
+a column keeps the last non-NULL value among the rows that were inserted
+or changed), while the Spark job applies month after month.
+
+DuckDB differences handled here: ``upper('ß')`` gives 'ẞ' where Spark gives
+'SS'; ``regexp_replace`` needs the 'g' flag; ``||`` propagates NULL like
+Spark's ``concat``; ``concat_ws`` skips NULLs in both engines.
+"""
+
+from __future__ import annotations
+
+from snapforge.registry import ESTABLISHMENT_COLUMNS, ESTABLISHMENT_KEYS, STATUS_LABELS
+
+
+def _digits(c: str) -> str:
+    return f"regexp_replace({c}, '[^0-9]', '', 'g')"
+
+
+def _norm(c: str) -> str:
+    return f"trim(upper(replace({c}, 'ß', 'SS')), ' ')"
+
+
+def _date(c: str) -> str:
+    return f"CASE WHEN regexp_full_match({c}, '[0-9]{{8}}') THEN try_strptime({c}, '%Y%m%d')::DATE END"
+
+
+def _status(c: str) -> str:
+    whens = " ".join(f"WHEN {c} = '{k}' THEN '{v}'" for k, v in STATUS_LABELS.items())
+    return f"CASE {whens} ELSE 'DESCONHECIDO' END"
+
+
+def _establishment_expr(c: str) -> str:
+    if c.startswith("data"):
+        return _date(c)
+    if c in ("cnpj_basico", "cnpj_ordem", "cnpj_dv", "cep", "telefone_1", "telefone_2", "fax"):
+        return _digits(c)
+    if c == "situacao_cadastral":
+        return _status(c)
+    if c == "identificador_matriz_filial":
+        return f"CASE WHEN {c} = '1' THEN 'SIM' ELSE 'NAO' END"
+    return _norm(c)
+
+
+_EST_SILVER = list(ESTABLISHMENT_COLUMNS) + ["cnpj_completo"]
+_EST_ALL = _EST_SILVER + ["sys_datimportacao", "sys_datatualizacao", "sys_vlrhash"]
+_EST_NONKEY = [c for c in _EST_ALL if c not in ESTABLISHMENT_KEYS]
+_KEYS = ", ".join(ESTABLISHMENT_KEYS)
+_KEYS_PRESENT = " AND ".join(f"{k} IS NOT NULL" for k in ESTABLISHMENT_KEYS)
+
+
+def _null_mask(columns: list[str]) -> str:
+    return " + ".join(f"(CASE WHEN {c} IS NULL THEN {1 << i} ELSE 0 END)" for i, c in enumerate(columns))
+
+
+# Standardized establishment rows of every month, with the month's load time.
+STANDARDIZED_ESTABLISHMENTS = (
+    "SELECT " + ", ".join(f"{_establishment_expr(c)} AS {c}" for c in ESTABLISHMENT_COLUMNS)
+    + ", ref_month, strptime(ref_month || '-05 08:00:00', '%Y-%m-%d %H:%M:%S') AS __at"
+    + " FROM establishment_raw"
+)
+
+# The same rows with the display mask, audit columns and fingerprint.
+SILVER_ESTABLISHMENTS = (
+    "SELECT " + ", ".join(ESTABLISHMENT_COLUMNS)
+    + ", substr(cnpj_basico, 1, 2) || '.' || substr(cnpj_basico, 3, 3) || '.' || substr(cnpj_basico, 6, 3)"
+      " || '/' || cnpj_ordem || '-' || cnpj_dv AS cnpj_completo"
+    + ", __at AS sys_datimportacao, NULL::TIMESTAMP AS sys_datatualizacao, ref_month"
+    + f" FROM ({STANDARDIZED_ESTABLISHMENTS})"
+)
+
+SILVER_ESTABLISHMENTS_HASHED = (
+    "SELECT * EXCLUDE (ref_month), sha256(concat_ws('||', "
+    + ", ".join(f"{c}::VARCHAR" for c in _EST_SILVER)
+    + ")) AS sys_vlrhash, ref_month"
+    + f" FROM ({SILVER_ESTABLISHMENTS})"
+)
+
+# One row per (month, key group), the greatest fingerprint; ties broken on
+# the positions of NULL columns, as the Spark job does.
+KEPT_ESTABLISHMENTS = (
+    f"SELECT * FROM ({SILVER_ESTABLISHMENTS_HASHED}) QUALIFY row_number() OVER ("
+    f"PARTITION BY ref_month, {_KEYS} ORDER BY sys_vlrhash DESC, {_null_mask(_EST_NONKEY)}) = 1"
+)
+
+_EST_COLUMNS = ", ".join(_EST_ALL)
+
+# Gold after applying every month in order, in one pass over all months.
+REPLAYED_ESTABLISHMENT_GOLD = f"""
+WITH kept AS ({KEPT_ESTABLISHMENTS}),
+seq AS (
+    SELECT *, lag(sys_vlrhash) OVER (PARTITION BY {_KEYS} ORDER BY ref_month) AS __prev
+    FROM kept WHERE {_KEYS_PRESENT}
+),
+applied AS (
+    SELECT *, __prev IS NULL AS __is_new FROM seq WHERE __prev IS NULL OR __prev <> sys_vlrhash
+),
+merged AS (
+    SELECT {_KEYS},
+        {", ".join(f"arg_max({c}, ref_month) FILTER (WHERE {c} IS NOT NULL) AS {c}"
+                   for c in _EST_SILVER if c not in ESTABLISHMENT_KEYS)},
+        max(sys_datimportacao) AS sys_datimportacao,
+        max(sys_datimportacao) FILTER (WHERE NOT __is_new) AS sys_datatualizacao,
+        arg_max(sys_vlrhash, ref_month) AS sys_vlrhash
+    FROM applied GROUP BY {_KEYS}
+)
+SELECT {_EST_COLUMNS} FROM merged
+UNION ALL
+SELECT {_EST_COLUMNS} FROM kept WHERE NOT ({_KEYS_PRESENT})
+"""
+
+MUNICIPALITY_SILVER = """
+SELECT CASE WHEN regexp_full_match(idMunicipio, '\\s*[+-]?[0-9]+\\s*')
+            THEN TRY_CAST(trim(idMunicipio, ' \t\n\r') AS BIGINT) END AS idMunicipio,
+       trim(upper(replace(txtMunicipio, 'ß', 'SS')), ' ') AS txtMunicipio,
+       strptime(ref_month || '-05 08:00:00', '%Y-%m-%d %H:%M:%S') AS sys_datimportacao,
+       NULL::TIMESTAMP AS sys_datatualizacao,
+       ref_month
+FROM municipality_raw
+"""
+
+KEPT_MUNICIPALITIES = f"""
+SELECT idMunicipio, txtMunicipio, sys_datimportacao, sys_datatualizacao,
+       sha256(concat_ws('||', idMunicipio::VARCHAR, txtMunicipio)) AS sys_vlrhash, ref_month
+FROM ({MUNICIPALITY_SILVER})
+QUALIFY row_number() OVER (PARTITION BY ref_month, idMunicipio
+    ORDER BY sys_vlrhash DESC, (CASE WHEN txtMunicipio IS NULL THEN 1 ELSE 0 END)) = 1
+"""
+
+REPLAYED_MUNICIPALITY_GOLD = f"""
+WITH kept AS ({KEPT_MUNICIPALITIES}),
+seq AS (
+    SELECT *, lag(sys_vlrhash) OVER (PARTITION BY idMunicipio ORDER BY ref_month) AS __prev
+    FROM kept WHERE idMunicipio IS NOT NULL
+),
+applied AS (
+    SELECT *, __prev IS NULL AS __is_new FROM seq WHERE __prev IS NULL OR __prev <> sys_vlrhash
+)
+SELECT idMunicipio,
+       arg_max(txtMunicipio, ref_month) FILTER (WHERE txtMunicipio IS NOT NULL) AS txtMunicipio,
+       max(sys_datimportacao) AS sys_datimportacao,
+       max(sys_datimportacao) FILTER (WHERE NOT __is_new) AS sys_datatualizacao,
+       arg_max(sys_vlrhash, ref_month) AS sys_vlrhash
+FROM applied GROUP BY idMunicipio
+UNION ALL
+SELECT idMunicipio, txtMunicipio, sys_datimportacao, sys_datatualizacao, sys_vlrhash
+FROM kept WHERE idMunicipio IS NULL
+"""
+
+
+def _month(sql: str, month: str, columns: str = "* EXCLUDE (ref_month)") -> str:
+    return f"SELECT {columns} FROM ({sql}) WHERE ref_month = '{month}'"
+
+
+STANDARDIZE_ESTABLISHMENTS = _month(SILVER_ESTABLISHMENTS_HASHED, "2025-09")
+STANDARDIZE_MUNICIPALITIES = f"""
+SELECT idMunicipio, txtMunicipio, sys_datimportacao, sys_datatualizacao,
+       sha256(concat_ws('||', idMunicipio::VARCHAR, txtMunicipio)) AS sys_vlrhash
+FROM ({MUNICIPALITY_SILVER}) WHERE ref_month = '2025-10'
+"""
+ROW_FINGERPRINT = _month(SILVER_ESTABLISHMENTS_HASHED, "2025-12", f"{_KEYS}, sys_vlrhash")
+DEDUPLICATE_BY_KEY = _month(KEPT_ESTABLISHMENTS, "2025-10")
+FIRST_LOAD_GOLD = _month(KEPT_ESTABLISHMENTS, "2025-08")
+FIRST_LOAD_MUNICIPALITIES = _month(KEPT_MUNICIPALITIES, "2025-08")
+
+ACTIVE_ESTABLISHMENTS_REPORT = f"""
+WITH e AS ({REPLAYED_ESTABLISHMENT_GOLD}), m AS ({REPLAYED_MUNICIPALITY_GOLD})
+SELECT e.identificador_matriz_filial, count(*)::BIGINT AS quantidade
+FROM e JOIN m ON TRY_CAST(trim(e.idMunicipio, ' \t\n\r') AS BIGINT) = m.idMunicipio
+WHERE e.situacao_cadastral = 'ATIVA' AND m.txtMunicipio = 'SAO PAULO'
+  AND regexp_full_match(e.idMunicipio, '\\s*[+-]?[0-9]+\\s*')
+GROUP BY 1
+"""
+
+STATUS_BY_STATE = f"""
+SELECT uf, situacao_cadastral, count(*)::BIGINT AS establishments
+FROM ({REPLAYED_ESTABLISHMENT_GOLD}) GROUP BY 1, 2
+"""
+
+ACTIVITY_CODE_COUNTS = f"""
+SELECT cnae_fiscal_principal, count(*)::BIGINT AS establishments
+FROM ({REPLAYED_ESTABLISHMENT_GOLD}) WHERE situacao_cadastral = 'ATIVA' GROUP BY 1
+"""
+
+COMPANY_ESTABLISHMENT_COUNTS = f"""
+SELECT cnpj_basico, count(*)::BIGINT AS establishments,
+       count_if(identificador_matriz_filial = 'SIM')::BIGINT AS head_offices,
+       count_if(situacao_cadastral = 'ATIVA')::BIGINT AS active
+FROM ({REPLAYED_ESTABLISHMENT_GOLD}) WHERE cnpj_basico IS NOT NULL GROUP BY 1
+"""
+
+SNAPSHOT_STATUS_COUNTS = f"""
+SELECT ref_month, situacao_cadastral, count(*)::BIGINT AS key_count
+FROM ({KEPT_ESTABLISHMENTS}) GROUP BY 1, 2
+"""
+
+DUPLICATE_KEY_REPORT = f"""
+SELECT ref_month, {_KEYS}, count(*)::BIGINT AS row_count, count(DISTINCT sys_vlrhash)::BIGINT AS versions
+FROM ({SILVER_ESTABLISHMENTS_HASHED}) GROUP BY ref_month, {_KEYS} HAVING count(*) > 1
+"""
+
+PARSE_REGISTRY_DATES = """
+SELECT column_name, raw_value,
+       CASE WHEN regexp_full_match(raw_value, '[0-9]{8}') THEN try_strptime(raw_value, '%Y%m%d')::DATE END AS parsed,
+       count(*)::BIGINT AS row_count
+FROM (
+    SELECT 'data_situacao_cadastral' AS column_name, data_situacao_cadastral AS raw_value FROM establishment_raw
+    UNION ALL SELECT 'data_inicio_atividade', data_inicio_atividade FROM establishment_raw
+    UNION ALL SELECT 'data_situacao_especial', data_situacao_especial FROM establishment_raw
+) GROUP BY 1, 2
+"""
+
+CAST_MUNICIPALITY_CODES = """
+SELECT idMunicipio AS raw_value,
+       CASE WHEN regexp_full_match(idMunicipio, '\\s*[+-]?[0-9]+\\s*')
+            THEN TRY_CAST(trim(idMunicipio, ' \t\n\r') AS BIGINT) END AS code,
+       count(*)::BIGINT AS row_count
+FROM municipality_raw GROUP BY 1
+"""
+
+SHARD_LOAD_REPORT = """
+SELECT source_file, any_value(table_name) AS table_name, any_value(ref_month) AS ref_month,
+       count(*)::BIGINT AS row_count, count(malformed_line)::BIGINT AS short_rows
+FROM (
+    SELECT 'tb_estabelecimentos' AS table_name, source_file, ref_month, malformed_line FROM establishment_raw
+    UNION ALL
+    SELECT 'tb_municipios', source_file, ref_month, malformed_line FROM municipality_raw
+) GROUP BY source_file
+"""
+
+FILE_ROUTING = """
+SELECT path,
+       CASE WHEN starts_with(regexp_extract(path, '([^/]*)$', 1), 'Municipios') THEN 'tb_municipios'
+            ELSE 'tb_estabelecimentos' END AS table_name
+FROM landing_listing
+WHERE starts_with(regexp_extract(path, '([^/]*)$', 1), 'Municipios')
+   OR starts_with(regexp_extract(path, '([^/]*)$', 1), 'Estabelecimentos')
+"""
+
+# Query name -> statement, for the queries whose result SQL states exactly.
+QUERY_SQL = {
+    "standardize_establishments": STANDARDIZE_ESTABLISHMENTS,
+    "standardize_municipalities": STANDARDIZE_MUNICIPALITIES,
+    "row_fingerprint": ROW_FINGERPRINT,
+    "deduplicate_by_key": DEDUPLICATE_BY_KEY,
+    "first_load_gold": FIRST_LOAD_GOLD,
+    "first_load_municipalities": FIRST_LOAD_MUNICIPALITIES,
+    "replay_establishment_history": REPLAYED_ESTABLISHMENT_GOLD,
+    "replay_municipality_history": REPLAYED_MUNICIPALITY_GOLD,
+    "active_establishments_report": ACTIVE_ESTABLISHMENTS_REPORT,
+    "status_by_state": STATUS_BY_STATE,
+    "activity_code_counts": ACTIVITY_CODE_COUNTS,
+    "company_establishment_counts": COMPANY_ESTABLISHMENT_COUNTS,
+    "snapshot_status_counts": SNAPSHOT_STATUS_COUNTS,
+    "duplicate_key_report": DUPLICATE_KEY_REPORT,
+    "parse_registry_dates": PARSE_REGISTRY_DATES,
+    "cast_municipality_codes": CAST_MUNICIPALITY_CODES,
+    "shard_load_report": SHARD_LOAD_REPORT,
+    "file_routing": FILE_ROUTING,
+}
