@@ -150,6 +150,18 @@ def schema_differences(silver: DataFrame, gold: DataFrame,
     return out
 
 
+SCHEMA_DIFF_DDL = ("column_name string, in_silver boolean, in_gold boolean, "
+                   "silver_type string, gold_type string")
+
+
+def schema_difference_frame(spark, silver: DataFrame, gold: DataFrame) -> DataFrame:
+    """The differences of ``schema_differences`` as a DataFrame (schemas are
+    metadata: this reads no data)."""
+    rows = [(d.column_name, d.in_silver, d.in_gold, d.silver_type, d.gold_type)
+            for d in schema_differences(silver, gold)]
+    return spark.createDataFrame(rows, SCHEMA_DIFF_DDL)
+
+
 def check_schemas(silver: DataFrame, gold: DataFrame, table: str = "") -> None:
     """Raise one clear error naming every column on which Silver and Gold differ."""
     diffs = schema_differences(silver, gold)

@@ -187,23 +187,26 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partitions: i
     writer.parquet(path)
 
 
-def replace_table(df: DataFrame, path: str,
-                  state: dict[str, Any] | Callable[[], dict[str, Any]] | None = None,
-                  partitions: int | None = None, partition_by: list[str] | None = None) -> str:
-    """Publish ``df`` as the new version of the table at ``path``.
+def stage_table(df: DataFrame, path: str, partitions: int | None = None,
+                partition_by: list[str] | None = None) -> str:
+    """Write ``df`` beside ``path`` as a staged new version; return its path."""
+    staged = f"{path}{STAGING_TAG}{new_run_id()}"
+    write_table(df, staged, "errorifexists", partitions, partition_by)
+    return staged
 
-    Safe when ``df`` reads the same table: the new version is fully written
-    before anything is renamed. ``state`` (e.g. the month just published) is
-    stored inside the new version, so it is published atomically with it;
-    it may be a callable, evaluated once the data is written (for counts
-    observed during the write). Returns the path the previous version was moved to ('' when none).
+
+def publish_staged(spark: SparkSession, staged: str, path: str,
+                   state: dict[str, Any] | Callable[[], dict[str, Any]] | None = None) -> str:
+    """Swap a staged version into ``path`` (see the module notes).
+
+    ``state`` (e.g. the month just published) is stored inside the new
+    version, so it is published atomically with it; it may be a callable,
+    evaluated now (for counts observed while the data was written).
+    Returns the path the previous version was moved to ('' when none).
     """
-    spark = df.sparkSession
     recover_table(spark, path)
     fs = _Fs(spark, path)
-    run = new_run_id()
-    staged = f"{path}{STAGING_TAG}{run}"
-    write_table(df, staged, "errorifexists", partitions, partition_by)
+    run = staged.rsplit(STAGING_TAG, 1)[1]
     recorded = state() if callable(state) else (state or {})
     fs.write_text(f"{staged}/{STATE_FILE}", json.dumps({**recorded, "run_id": run}))
     fs.write_text(f"{staged}/{STAGED_MARKER}", path)
@@ -218,3 +221,38 @@ def replace_table(df: DataFrame, path: str,
             fs.rename(previous, path)
         raise
     return previous
+
+
+def replace_table(df: DataFrame, path: str,
+                  state: dict[str, Any] | Callable[[], dict[str, Any]] | None = None,
+                  partitions: int | None = None, partition_by: list[str] | None = None) -> str:
+    """Publish ``df`` as the new version of the table at ``path``.
+
+    Safe when ``df`` reads the same table: the new version is fully written
+    before anything is renamed. Returns the path the previous version was
+    moved to ('' when none).
+    """
+    staged = stage_table(df, path, partitions, partition_by)
+    return publish_staged(df.sparkSession, staged, path, state)
+
+
+def partition_dirs(spark: SparkSession, path: str, column: str) -> dict[str, str]:
+    """Partition value -> directory, for the ``column=value`` folders of a table."""
+    from urllib.parse import unquote
+    fs = _Fs(spark, path)
+    out = {}
+    for st in fs.fs.listStatus(fs.p(path)):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith(f"{column}="):
+            out[unquote(name[len(column) + 1:])] = f"{path}/{name}"
+    return out
+
+
+def remove_staged_dir(spark: SparkSession, staged: str, sub_dir: str) -> None:
+    """Delete a folder inside a staged version that this run has just
+    written; anything outside a staging folder is refused."""
+    if STAGING_TAG not in staged or not sub_dir.startswith(staged + "/"):
+        raise ValueError(f"refusing to remove {sub_dir}: not inside staged output {staged}")
+    fs = _Fs(spark, sub_dir)
+    if not fs.fs.delete(fs.p(sub_dir), True):
+        raise OSError(f"could not remove {sub_dir}")
