@@ -184,18 +184,20 @@ class UpsertResult:
 
 
 def upsert(target: DataFrame | None, snapshot: DataFrame, spec: TableSpec,
-           at: datetime | None) -> UpsertResult:
+           at: datetime | None, deduplicated: bool = False) -> UpsertResult:
     """Merge a standardized snapshot into a Gold table: deduplicate,
     update changed keys, insert new keys, never delete.
 
     The first load (``target`` None) keeps every deduplicated row. Later
     loads use one full outer join of the deduplicated snapshot with the
     target on the key, so the snapshot is shuffled once (the window's
-    partitioning is reused by the join) and the target once.
+    partitioning is reused by the join) and the target once. Pass
+    ``deduplicated=True`` when the snapshot already holds one row per key
+    group, to skip the window.
     """
     keys, a = list(spec.keys), spec.audit
     snap = snapshot.drop(a.status)
-    kept = deduplicate(snap, keys, a.fingerprint)
+    kept = snap if deduplicated else deduplicate(snap, keys, a.fingerprint)
     obs = Observation(f"upsert_{spec.name}")
     if target is None:
         counted = kept.observe(obs, F.count(F.lit(1)).alias("new_rows"),

@@ -22,7 +22,15 @@ from snapforge.operators.changes import (
     upsert,
 )
 from snapforge.operators.standardize import standardize
-from snapforge.plans.inputs import RAW_TABLES, load_time, month_rows, months_of, raw_rows, table_path
+from snapforge.plans.inputs import (
+    RAW_TABLES,
+    load_time,
+    load_time_of,
+    month_rows,
+    months_of,
+    raw_rows,
+    table_path,
+)
 from snapforge.registry import ESTABLISHMENTS, MUNICIPALITIES
 from snapforge.sources.storage import (
     read_optional,
@@ -49,6 +57,13 @@ def standardized_month(spark: SparkSession, data_dir: str, spec: TableSpec, mont
     return standardize(month_rows(raw_rows(spark, data_dir, spec), month), spec, load_time(month))
 
 
+def kept_months(raw: DataFrame, spec: TableSpec) -> DataFrame:
+    """One Silver row per (month, key group) over every month at once, each
+    row stamped at its own month's load time; ``ref_month`` is kept."""
+    silver = standardize(raw, spec, load_time_of(F.col("ref_month")), carry=("ref_month",))
+    return deduplicate(silver, ["ref_month", *spec.keys], spec.audit.fingerprint)
+
+
 def kept_month(spark: SparkSession, data_dir: str, spec: TableSpec, month: str) -> DataFrame:
     """One Silver row per key group of one month."""
     return deduplicate(standardized_month(spark, data_dir, spec, month), list(spec.keys),
@@ -80,7 +95,7 @@ class Replay:
 
 
 def apply_month(spark: SparkSession, snapshot: DataFrame, spec: TableSpec, gold_path: str,
-                month: str) -> MonthResult:
+                month: str, deduplicated: bool = False) -> MonthResult:
     """Merge one standardized month into the Gold at ``gold_path`` and publish.
 
     The month, its counts and the Gold size are recorded inside the published
@@ -96,7 +111,7 @@ def apply_month(spark: SparkSession, snapshot: DataFrame, spec: TableSpec, gold_
         before = int((state or {}).get("gold_rows", -1))
         if before < 0:
             before = target.count()
-    result = upsert(target, snapshot, spec, load_time(month))
+    result = upsert(target, snapshot, spec, load_time(month), deduplicated)
 
     def published_state() -> dict:
         # The counts are observed during the write itself: no second pass.
@@ -112,12 +127,22 @@ def apply_month(spark: SparkSession, snapshot: DataFrame, spec: TableSpec, gold_
 
 def replay_history(spark: SparkSession, raw: DataFrame, spec: TableSpec, gold_path: str,
                    months: list[str] | None = None) -> Replay:
-    """Apply every month of ``raw`` in order to the Gold at ``gold_path``."""
+    """Apply every month of ``raw`` in order to the Gold at ``gold_path``.
+
+    All months are standardized and reduced to one row per key group in one
+    pass, written once as a Silver history partitioned by month (beside the
+    Gold). Each month's merge then reads only its own partition, so the raw
+    data is scanned once, not once per month, and each merge is one join.
+    """
     months = months if months is not None else months_of(raw)
     out = Replay(gold_path)
+    history_path = f"{gold_path}.__silver_history"
+    kept = kept_months(raw.where(F.col("ref_month").isin(months)), spec)
+    replace_table(kept, history_path, partition_by=["ref_month"])
+    history = spark.read.parquet(history_path)
     for month in months:
-        snap = standardize(month_rows(raw, month), spec, load_time(month))
-        out.months.append(apply_month(spark, snap, spec, gold_path, month))
+        snap = history.where(F.col("ref_month") == month).drop("ref_month")
+        out.months.append(apply_month(spark, snap, spec, gold_path, month, deduplicated=True))
     return out
 
 

@@ -20,7 +20,7 @@ from snapforge.operators.changes import (
     deduplicate,
 )
 from snapforge.operators.standardize import standardize
-from snapforge.plans.history import first_load_table, kept_month, standardized_month
+from snapforge.plans.history import first_load_table, kept_month, kept_months, standardized_month
 from snapforge.plans.inputs import load_time_of, raw_rows
 from snapforge.registry import ESTABLISHMENTS, MUNICIPALITIES
 from snapforge.spec import STATUS_CHANGED, TableSpec
@@ -35,11 +35,6 @@ def standardized_months(raw: DataFrame, spec: TableSpec) -> DataFrame:
     return standardize(raw, spec, load_time_of(F.col("ref_month")), carry=("ref_month",))
 
 
-def kept_months(raw: DataFrame, spec: TableSpec) -> DataFrame:
-    """One row per (month, key group): the greatest fingerprint."""
-    return deduplicate(standardized_months(raw, spec), ["ref_month", *spec.keys], spec.audit.fingerprint)
-
-
 def month_index(month_col: str = "ref_month"):
     """Months as consecutive integers, so 'the month before' is index - 1."""
     c = F.col(month_col)
