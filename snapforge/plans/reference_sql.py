@@ -243,6 +243,31 @@ WHERE starts_with(regexp_extract(path, '([^/]*)$', 1), 'Municipios')
    OR starts_with(regexp_extract(path, '([^/]*)$', 1), 'Estabelecimentos')
 """
 
+_MONTH_COUNTS = """
+SELECT '{table}' AS table_name, ref_month,
+       count_if(NOT __complete OR __prev IS NULL)::BIGINT AS new_rows,
+       count_if(__complete AND __prev <> sys_vlrhash)::BIGINT AS changed_rows,
+       count_if(__complete AND __prev = sys_vlrhash)::BIGINT AS unchanged_rows
+FROM (SELECT ref_month, sys_vlrhash, ({present}) AS __complete,
+             lag(sys_vlrhash) OVER (PARTITION BY {keys}, ({present}) ORDER BY ref_month) AS __prev
+      FROM ({kept}))
+GROUP BY ref_month
+"""
+
+ESTABLISHMENT_CHANGE_COUNTS = f"""
+SELECT *, (sum(new_rows) OVER (ORDER BY ref_month))::BIGINT AS gold_rows
+FROM ({_MONTH_COUNTS.format(table='tb_estabelecimentos', present=_KEYS_PRESENT, keys=_KEYS,
+                            kept=KEPT_ESTABLISHMENTS)})
+"""
+
+MUNICIPALITY_CHANGE_COUNTS = f"""
+SELECT *, (sum(new_rows) OVER (ORDER BY ref_month))::BIGINT AS gold_rows
+FROM ({_MONTH_COUNTS.format(table='tb_municipios', present='idMunicipio IS NOT NULL', keys='idMunicipio',
+                            kept=KEPT_MUNICIPALITIES)})
+"""
+
+CHANGE_COUNTS_BY_MONTH = f"{ESTABLISHMENT_CHANGE_COUNTS} UNION ALL {MUNICIPALITY_CHANGE_COUNTS}"
+
 # Query name -> statement, for the queries whose result SQL states exactly.
 QUERY_SQL = {
     "standardize_establishments": STANDARDIZE_ESTABLISHMENTS,
@@ -263,4 +288,5 @@ QUERY_SQL = {
     "cast_municipality_codes": CAST_MUNICIPALITY_CODES,
     "shard_load_report": SHARD_LOAD_REPORT,
     "file_routing": FILE_ROUTING,
+    "change_counts_by_month": CHANGE_COUNTS_BY_MONTH,
 }
