@@ -33,6 +33,7 @@ from snapforge.plans.inputs import (
 )
 from snapforge.registry import ESTABLISHMENTS, MUNICIPALITIES
 from snapforge.sources.storage import (
+    read_or_empty,
     read_optional,
     read_state,
     replace_table,
@@ -266,6 +267,38 @@ def replay_municipality_history(spark: SparkSession, data_dir: str) -> DataFrame
     return final_gold(spark, data_dir, MUNICIPALITIES)
 
 
+def silver_schema(spark: SparkSession, spec: TableSpec):
+    """The Silver (and Gold) schema of a table, from its rules alone."""
+    from snapforge.sources.delimited import raw_schema
+    return standardize(spark.createDataFrame([], raw_schema(spec)), spec, load_time("2000-01")).schema
+
+
+def optional_table_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The establishment Gold read from a path that may not hold a table yet:
+    here the path holds the first load of 2025-08, so its rows come back; a
+    missing or empty path gives no rows with the same columns."""
+    path = first_load_table(spark, data_dir, ESTABLISHMENTS, "2025-08")
+    return read_or_empty(spark, path, silver_schema(spark, ESTABLISHMENTS))
+
+
+def staged_table_replace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite a table from itself: the 2025-08 Gold overlaid with the changed
+    rows of 2025-09 is published over the path it was read from, through a
+    staged swap, and read back."""
+    from snapforge.operators.changes import apply_updates
+    from snapforge.spec import STATUS_CHANGED
+    spec = ESTABLISHMENTS
+    path = first_load_table(spark, data_dir, spec, "2025-08")
+    current = spark.read.parquet(path)
+    snap = standardized_month(spark, data_dir, spec, "2025-09")
+    kept = deduplicate(classify_changes(snap, current, list(spec.keys), spec.audit),
+                       list(spec.keys), spec.audit.fingerprint)
+    changed = kept.where(F.col(spec.audit.status) == STATUS_CHANGED).drop(spec.audit.status)
+    replace_table(apply_updates(current, changed, list(spec.keys), load_time("2025-09"), spec.audit), path,
+                  {"table": spec.name, "month": "2025-09"})
+    return spark.read.parquet(path)
+
+
 def change_counts_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """New, changed and unchanged keys and Gold size after every applied month,
     for both tables."""

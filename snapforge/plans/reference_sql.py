@@ -246,8 +246,8 @@ WHERE starts_with(regexp_extract(path, '([^/]*)$', 1), 'Municipios')
 _MONTH_COUNTS = """
 SELECT '{table}' AS table_name, ref_month,
        count_if(NOT __complete OR __prev IS NULL)::BIGINT AS new_rows,
-       count_if(__complete AND __prev <> sys_vlrhash)::BIGINT AS changed_rows,
-       count_if(__complete AND __prev = sys_vlrhash)::BIGINT AS unchanged_rows
+       count_if(coalesce(__complete AND __prev <> sys_vlrhash, false))::BIGINT AS changed_rows,
+       count_if(coalesce(__complete AND __prev = sys_vlrhash, false))::BIGINT AS unchanged_rows
 FROM (SELECT ref_month, sys_vlrhash, ({present}) AS __complete,
              lag(sys_vlrhash) OVER (PARTITION BY {keys}, ({present}) ORDER BY ref_month) AS __prev
       FROM ({kept}))
@@ -276,6 +276,7 @@ QUERY_SQL = {
     "deduplicate_by_key": DEDUPLICATE_BY_KEY,
     "first_load_gold": FIRST_LOAD_GOLD,
     "first_load_municipalities": FIRST_LOAD_MUNICIPALITIES,
+    "optional_table_read": FIRST_LOAD_GOLD,
     "replay_establishment_history": REPLAYED_ESTABLISHMENT_GOLD,
     "replay_municipality_history": REPLAYED_MUNICIPALITY_GOLD,
     "active_establishments_report": ACTIVE_ESTABLISHMENTS_REPORT,
