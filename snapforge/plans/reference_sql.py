@@ -91,9 +91,11 @@ KEPT_ESTABLISHMENTS = (
 
 _EST_COLUMNS = ", ".join(_EST_ALL)
 
-# Gold after applying every month in order, in one pass over all months.
-REPLAYED_ESTABLISHMENT_GOLD = f"""
-WITH kept AS ({KEPT_ESTABLISHMENTS}),
+def replayed_establishments(last: str | None = None) -> str:
+    """Gold after applying every month (up to ``last``) in order, in one pass."""
+    where = f"WHERE ref_month <= '{last}'" if last else ""
+    return f"""
+WITH kept AS (SELECT * FROM ({KEPT_ESTABLISHMENTS}) {where}),
 seq AS (
     SELECT *, lag(sys_vlrhash) OVER (PARTITION BY {_KEYS} ORDER BY ref_month) AS __prev
     FROM kept WHERE {_KEYS_PRESENT}
@@ -115,6 +117,9 @@ UNION ALL
 SELECT {_EST_COLUMNS} FROM kept WHERE NOT ({_KEYS_PRESENT})
 """
 
+
+REPLAYED_ESTABLISHMENT_GOLD = replayed_establishments()
+
 MUNICIPALITY_SILVER = """
 SELECT CASE WHEN regexp_full_match(idMunicipio, '\\s*[+-]?[0-9]+\\s*')
             THEN TRY_CAST(trim(idMunicipio, ' \t\n\r') AS BIGINT) END AS idMunicipio,
@@ -133,8 +138,11 @@ QUALIFY row_number() OVER (PARTITION BY ref_month, idMunicipio
     ORDER BY sys_vlrhash DESC, (CASE WHEN txtMunicipio IS NULL THEN 1 ELSE 0 END)) = 1
 """
 
-REPLAYED_MUNICIPALITY_GOLD = f"""
-WITH kept AS ({KEPT_MUNICIPALITIES}),
+def replayed_municipalities(last: str | None = None) -> str:
+    """Municipality Gold after every month (up to ``last``), in one pass."""
+    where = f"WHERE ref_month <= '{last}'" if last else ""
+    return f"""
+WITH kept AS (SELECT * FROM ({KEPT_MUNICIPALITIES}) {where}),
 seq AS (
     SELECT *, lag(sys_vlrhash) OVER (PARTITION BY idMunicipio ORDER BY ref_month) AS __prev
     FROM kept WHERE idMunicipio IS NOT NULL
@@ -154,6 +162,9 @@ FROM kept WHERE idMunicipio IS NULL
 """
 
 
+REPLAYED_MUNICIPALITY_GOLD = replayed_municipalities()
+
+
 def _month(sql: str, month: str, columns: str = "* EXCLUDE (ref_month)") -> str:
     return f"SELECT {columns} FROM ({sql}) WHERE ref_month = '{month}'"
 
@@ -268,6 +279,258 @@ FROM ({_MONTH_COUNTS.format(table='tb_municipios', present='idMunicipio IS NOT N
 
 CHANGE_COUNTS_BY_MONTH = f"{ESTABLISHMENT_CHANGE_COUNTS} UNION ALL {MUNICIPALITY_CHANGE_COUNTS}"
 
+
+_KEY_JOIN = " AND ".join(f"s.{k} = g.{k}" for k in ESTABLISHMENT_KEYS)
+_STATUS_CASE = ("CASE WHEN g.cnpj_basico IS NULL THEN 'NOVO' WHEN s.sys_vlrhash <> g.sys_vlrhash "
+                "THEN 'ATUALIZADO' ELSE 'TRATADO_ANTERIORMENTE' END")
+
+CLASSIFY_ESTABLISHMENTS = f"""
+WITH g AS ({FIRST_LOAD_GOLD}), s AS ({_month(SILVER_ESTABLISHMENTS_HASHED, "2025-09")})
+SELECT s.*, {_STATUS_CASE} AS txtControleAtualizacao
+FROM s LEFT JOIN g ON {_KEY_JOIN}
+"""
+
+MUNICIPALITY_SILVER_HASHED = f"""
+SELECT idMunicipio, txtMunicipio, sys_datimportacao, sys_datatualizacao,
+       sha256(concat_ws('||', idMunicipio::VARCHAR, txtMunicipio)) AS sys_vlrhash, ref_month
+FROM ({MUNICIPALITY_SILVER})
+"""
+
+CLASSIFY_MUNICIPALITIES = f"""
+WITH g AS ({FIRST_LOAD_MUNICIPALITIES}), s AS ({_month(MUNICIPALITY_SILVER_HASHED, "2025-09")})
+SELECT s.*, CASE WHEN g.idMunicipio IS NULL THEN 'NOVO' WHEN s.sys_vlrhash <> g.sys_vlrhash
+                 THEN 'ATUALIZADO' ELSE 'TRATADO_ANTERIORMENTE' END AS txtControleAtualizacao
+FROM s LEFT JOIN g ON s.idMunicipio = g.idMunicipio
+"""
+
+UPSERT_ESTABLISHMENTS = replayed_establishments("2025-09")
+UPSERT_MUNICIPALITIES = replayed_municipalities("2025-09")
+
+# Kept rows of 2025-09 with their status against the first load of 2025-08.
+_KEPT_CLASSIFIED_2025_09 = f"""
+WITH g AS ({FIRST_LOAD_GOLD}), s AS ({_month(KEPT_ESTABLISHMENTS, "2025-09")})
+SELECT s.*, {_STATUS_CASE} AS txtControleAtualizacao
+FROM s LEFT JOIN g ON {_KEY_JOIN}
+"""
+
+SPLIT_CHANGES = f"""
+SELECT * FROM ({_KEPT_CLASSIFIED_2025_09}) WHERE txtControleAtualizacao IN ('NOVO', 'ATUALIZADO')
+"""
+
+APPLY_UPDATES = f"""
+WITH g AS ({FIRST_LOAD_GOLD}),
+u AS (SELECT * FROM ({_KEPT_CLASSIFIED_2025_09}) WHERE txtControleAtualizacao = 'ATUALIZADO')
+SELECT {", ".join(f"g.{k} AS {k}" for k in ESTABLISHMENT_KEYS)},
+       {", ".join(f"coalesce(u.{c}, g.{c}) AS {c}" for c in _EST_SILVER if c not in ESTABLISHMENT_KEYS)},
+       coalesce(u.sys_datimportacao, g.sys_datimportacao) AS sys_datimportacao,
+       CASE WHEN u.cnpj_basico IS NOT NULL THEN TIMESTAMP '2025-09-05 08:00:00'
+            ELSE g.sys_datatualizacao END AS sys_datatualizacao,
+       coalesce(u.sys_vlrhash, g.sys_vlrhash) AS sys_vlrhash
+FROM g LEFT JOIN u ON {" AND ".join(f"u.{k} = g.{k}" for k in ESTABLISHMENT_KEYS)}
+"""
+
+SNAPSHOT_TARGET_LOOKUP = f"""
+WITH g AS ({FIRST_LOAD_GOLD}), s AS ({_month(SILVER_ESTABLISHMENTS_HASHED, "2025-09")})
+SELECT {", ".join(f"s.{k}" for k in ESTABLISHMENT_KEYS)}, s.sys_vlrhash, g.sys_vlrhash AS gold_vlrhash
+FROM s LEFT JOIN g ON {_KEY_JOIN}
+"""
+
+SNAPSHOT_DIFF = f"""
+WITH a AS (SELECT * FROM ({_month(KEPT_ESTABLISHMENTS, "2025-12")}) WHERE {_KEYS_PRESENT}),
+     b AS (SELECT * FROM ({_month(KEPT_ESTABLISHMENTS, "2026-01")}) WHERE {_KEYS_PRESENT})
+SELECT {", ".join(f"coalesce(a.{k}, b.{k}) AS {k}" for k in ESTABLISHMENT_KEYS)},
+       CASE WHEN a.sys_vlrhash IS NULL THEN 'added' WHEN b.sys_vlrhash IS NULL THEN 'removed'
+            ELSE 'changed' END AS change_kind,
+       a.sys_vlrhash AS old_vlrhash, b.sys_vlrhash AS new_vlrhash
+FROM a FULL OUTER JOIN b ON {" AND ".join(f"a.{k} = b.{k}" for k in ESTABLISHMENT_KEYS)}
+WHERE a.sys_vlrhash IS DISTINCT FROM b.sys_vlrhash
+"""
+
+STATUS_TRANSITIONS = f"""
+WITH k AS (SELECT *, year(strptime(ref_month || '-01', '%Y-%m-%d')) * 12
+                     + month(strptime(ref_month || '-01', '%Y-%m-%d')) AS m
+           FROM ({KEPT_ESTABLISHMENTS}) WHERE {_KEYS_PRESENT})
+SELECT cur.ref_month, prev.situacao_cadastral AS from_status, cur.situacao_cadastral AS to_status,
+       count(*)::BIGINT AS establishments
+FROM k cur JOIN k prev ON {" AND ".join(f"cur.{k} = prev.{k}" for k in ESTABLISHMENT_KEYS)}
+     AND prev.m = cur.m - 1
+WHERE prev.situacao_cadastral <> cur.situacao_cadastral
+GROUP BY 1, 2, 3
+"""
+
+MUNICIPALITY_NAME_CHANGES = f"""
+WITH k AS (SELECT * FROM ({KEPT_MUNICIPALITIES}) WHERE idMunicipio IS NOT NULL),
+seq AS (SELECT *, lag(sys_vlrhash) OVER (PARTITION BY idMunicipio ORDER BY ref_month) AS prev FROM k),
+applied AS (SELECT * FROM seq WHERE prev IS NULL OR prev <> sys_vlrhash),
+changed AS (SELECT * FROM seq WHERE prev <> sys_vlrhash)
+SELECT c.ref_month, c.idMunicipio,
+       (SELECT arg_max(a.txtMunicipio, a.ref_month) FROM applied a
+        WHERE a.idMunicipio = c.idMunicipio AND a.ref_month < c.ref_month AND a.txtMunicipio IS NOT NULL) AS old_name,
+       c.txtMunicipio AS new_name
+FROM changed c
+"""
+
+_ESTABLISHMENT_CODE = ("CASE WHEN regexp_full_match(e.idMunicipio, '\\s*[+-]?[0-9]+\\s*') "
+                       "THEN TRY_CAST(trim(e.idMunicipio, ' \t\n\r') AS BIGINT) END")
+
+DIMENSION_JOIN_CITY = f"""
+WITH e AS ({REPLAYED_ESTABLISHMENT_GOLD}), m AS ({REPLAYED_MUNICIPALITY_GOLD})
+SELECT {", ".join(f"e.{k}" for k in ESTABLISHMENT_KEYS)}, e.idMunicipio, m.idMunicipio AS municipality_id
+FROM e JOIN m ON {_ESTABLISHMENT_CODE} = m.idMunicipio
+WHERE e.situacao_cadastral = 'ATIVA' AND m.txtMunicipio = 'SAO PAULO'
+"""
+
+ACTIVE_BY_MUNICIPALITY = f"""
+WITH e AS ({REPLAYED_ESTABLISHMENT_GOLD}), m AS ({REPLAYED_MUNICIPALITY_GOLD})
+SELECT m.idMunicipio, m.txtMunicipio, e.identificador_matriz_filial, count(*)::BIGINT AS quantidade
+FROM e JOIN m ON {_ESTABLISHMENT_CODE} = m.idMunicipio
+WHERE e.situacao_cadastral = 'ATIVA'
+GROUP BY 1, 2, 3
+"""
+
+ORPHAN_MUNICIPALITY_CODES = f"""
+WITH e AS ({REPLAYED_ESTABLISHMENT_GOLD}), m AS ({REPLAYED_MUNICIPALITY_GOLD})
+SELECT e.idMunicipio, count(*)::BIGINT AS row_count
+FROM e WHERE NOT EXISTS (SELECT 1 FROM m WHERE m.idMunicipio IS NOT NULL AND m.idMunicipio = {_ESTABLISHMENT_CODE})
+GROUP BY 1
+"""
+
+DOUBLE_FLAG_ESTABLISHMENTS = f"""
+SELECT cnpj_basico, cnpj_ordem, cnpj_dv, count(*)::BIGINT AS row_count
+FROM ({REPLAYED_ESTABLISHMENT_GOLD})
+WHERE cnpj_basico IS NOT NULL AND cnpj_ordem IS NOT NULL AND cnpj_dv IS NOT NULL
+GROUP BY 1, 2, 3
+HAVING count_if(identificador_matriz_filial = 'SIM') > 0 AND count_if(identificador_matriz_filial = 'NAO') > 0
+"""
+
+GOLD_DUPLICATE_KEYS = f"""
+SELECT {_KEYS}, count(*)::BIGINT AS row_count FROM ({REPLAYED_ESTABLISHMENT_GOLD})
+WHERE {_KEYS_PRESENT} GROUP BY {_KEYS} HAVING count(*) > 1
+"""
+
+ABSENT_FROM_LATEST_SNAPSHOT = f"""
+WITH e AS ({REPLAYED_ESTABLISHMENT_GOLD}),
+l AS (SELECT * FROM ({SILVER_ESTABLISHMENTS_HASHED})
+      WHERE ref_month = (SELECT max(ref_month) FROM establishment_raw))
+SELECT {_KEYS}, situacao_cadastral, sys_datimportacao, sys_datatualizacao FROM e
+WHERE {_KEYS_PRESENT}
+  AND NOT EXISTS (SELECT 1 FROM l WHERE {" AND ".join(f"l.{k} = e.{k}" for k in ESTABLISHMENT_KEYS)})
+"""
+
+APPROX_TOP_ACTIVITY_CODES = f"""
+WITH a AS (SELECT * FROM ({REPLAYED_ESTABLISHMENT_GOLD}) WHERE situacao_cadastral = 'ATIVA')
+SELECT cnae_fiscal_principal, count(*)::DOUBLE AS establishments FROM a
+WHERE cnae_fiscal_principal IS NOT NULL
+GROUP BY 1 HAVING count(*) >= 0.01 * (SELECT count(*) FROM a)
+"""
+
+CLEAN_CNPJ_IDENTIFIERS = """
+SELECT DISTINCT cnpj_basico AS raw_basico, cnpj_ordem AS raw_ordem, cnpj_dv AS raw_dv,
+       regexp_replace(cnpj_basico, '[^0-9]', '', 'g') AS cnpj_basico,
+       regexp_replace(cnpj_ordem, '[^0-9]', '', 'g') AS cnpj_ordem,
+       regexp_replace(cnpj_dv, '[^0-9]', '', 'g') AS cnpj_dv,
+       substr(regexp_replace(cnpj_basico, '[^0-9]', '', 'g'), 1, 2) || '.'
+       || substr(regexp_replace(cnpj_basico, '[^0-9]', '', 'g'), 3, 3) || '.'
+       || substr(regexp_replace(cnpj_basico, '[^0-9]', '', 'g'), 6, 3) || '/'
+       || regexp_replace(cnpj_ordem, '[^0-9]', '', 'g') || '-' || regexp_replace(cnpj_dv, '[^0-9]', '', 'g')
+       AS cnpj_completo
+FROM establishment_raw
+"""
+
+DECODE_STATUS_AND_FLAG = f"""
+SELECT 'situacao_cadastral' AS column_name, situacao_cadastral AS raw_value,
+       {_status("situacao_cadastral")} AS label, count(*)::BIGINT AS row_count
+FROM establishment_raw GROUP BY 2
+UNION ALL
+SELECT 'identificador_matriz_filial', identificador_matriz_filial,
+       CASE WHEN identificador_matriz_filial = '1' THEN 'SIM' ELSE 'NAO' END, count(*)::BIGINT
+FROM establishment_raw GROUP BY 2
+"""
+
+NORMALIZE_REGISTRY_TEXT = f"""
+SELECT nome_fantasia AS raw_value, {_norm("nome_fantasia")} AS normalized, count(*)::BIGINT AS row_count
+FROM establishment_raw GROUP BY 1
+"""
+
+CLEAN_CONTACT_DIGITS = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {c} AS raw_value, {_digits(c)} AS digits, count(*)::BIGINT AS row_count "
+    f"FROM establishment_raw WHERE {c} IS NOT NULL GROUP BY 2"
+    for c in ("cep", "telefone_1", "telefone_2", "fax"))
+
+SHORT_LINE_REPORT = """
+SELECT 'tb_estabelecimentos' AS table_name, source_file, malformed_line,
+       len(string_split(malformed_line, ';'))::INT AS fields
+FROM establishment_raw WHERE malformed_line IS NOT NULL
+UNION ALL
+SELECT 'tb_municipios', source_file, malformed_line, len(string_split(malformed_line, ';'))::INT
+FROM municipality_raw WHERE malformed_line IS NOT NULL
+"""
+
+# Archives a load would read: per month folder and prefix, the unnumbered
+# archive and the numbered shards from 0 up to the first gap.
+DISCOVERED_ARCHIVES = r"""
+WITH f AS (
+    SELECT path, size_bytes, modification_time,
+           regexp_extract(path, '^(\d{4}-\d{2})/[^/]*$', 1) AS ref_month,
+           regexp_extract(path, '([^/]*)$', 1) AS name
+    FROM landing_listing
+),
+r AS (
+    SELECT *, CASE WHEN starts_with(name, 'Municipios') THEN 'Municipios'
+                   WHEN starts_with(name, 'Estabelecimentos') THEN 'Estabelecimentos' END AS prefix
+    FROM f WHERE ref_month <> ''
+),
+c AS (
+    SELECT *, CASE WHEN prefix = 'Municipios' THEN 'tb_municipios' ELSE 'tb_estabelecimentos' END AS table_name,
+           CASE WHEN regexp_full_match(substr(name, length(prefix) + 1), '(0|[1-9][0-9]{0,8})\.zip')
+                THEN TRY_CAST(regexp_extract(substr(name, length(prefix) + 1), '^([0-9]+)', 1) AS INT) END AS shard,
+           substr(name, length(prefix) + 1) = '.zip' AS unnumbered
+    FROM r WHERE prefix IS NOT NULL
+),
+numbered AS (
+    SELECT * FROM c WHERE shard IS NOT NULL
+    QUALIFY shard = row_number() OVER (PARTITION BY ref_month, prefix ORDER BY shard) - 1
+)
+SELECT path, size_bytes, modification_time, ref_month, prefix, shard, table_name FROM c WHERE unnumbered
+UNION ALL
+SELECT path, size_bytes, modification_time, ref_month, prefix, shard, table_name FROM numbered
+"""
+
+SHARD_DISCOVERY = f"SELECT path, ref_month, prefix, shard, table_name FROM ({DISCOVERED_ARCHIVES})"
+
+LANDING_MONTH_SUMMARY = f"""
+SELECT ref_month, table_name, count(*)::BIGINT AS archives, sum(size_bytes)::BIGINT AS bytes,
+       min(modification_time) AS first_landed, max(modification_time) AS last_landed
+FROM ({DISCOVERED_ARCHIVES}) GROUP BY 1, 2
+"""
+
+SNAPSHOT_MONTH_SELECTION = f"""
+WITH q AS (SELECT DISTINCT ON (request_id, attempt) * FROM refresh_requests),
+a AS (
+    SELECT request_id, attempt,
+           CASE WHEN requested_month IS NULL THEN strftime(logical_date AT TIME ZONE 'UTC', '%Y-%m')
+                WHEN regexp_full_match(requested_month, '[0-9]{{4}}-[0-9]{{1,2}}')
+                     AND TRY_CAST(split_part(requested_month, '-', 2) AS INT) BETWEEN 1 AND 12
+                THEN split_part(requested_month, '-', 1) || '-'
+                     || lpad(CAST(TRY_CAST(split_part(requested_month, '-', 2) AS INT) AS VARCHAR), 2, '0')
+           END AS asked_month
+    FROM q
+),
+months AS (SELECT DISTINCT ref_month FROM ({DISCOVERED_ARCHIVES}))
+SELECT request_id, attempt, asked_month,
+       (SELECT max(ref_month) FROM months
+        WHERE ref_month <= asked_month
+          AND ref_month >= strftime(strptime(asked_month || '-01', '%Y-%m-%d') - INTERVAL 2 MONTH, '%Y-%m'))
+       AS chosen_month
+FROM a
+"""
+
+CHANGE_SUMMARY = f"""
+SELECT table_name, new_rows, changed_rows, unchanged_rows FROM ({ESTABLISHMENT_CHANGE_COUNTS}) WHERE ref_month = '2025-09'
+UNION ALL
+SELECT table_name, new_rows, changed_rows, unchanged_rows FROM ({MUNICIPALITY_CHANGE_COUNTS}) WHERE ref_month = '2025-09'
+"""
+
 # Query name -> statement, for the queries whose result SQL states exactly.
 QUERY_SQL = {
     "standardize_establishments": STANDARDIZE_ESTABLISHMENTS,
@@ -290,4 +553,31 @@ QUERY_SQL = {
     "shard_load_report": SHARD_LOAD_REPORT,
     "file_routing": FILE_ROUTING,
     "change_counts_by_month": CHANGE_COUNTS_BY_MONTH,
+    "classify_establishments": CLASSIFY_ESTABLISHMENTS,
+    "classify_municipalities": CLASSIFY_MUNICIPALITIES,
+    "upsert_establishments": UPSERT_ESTABLISHMENTS,
+    "upsert_municipalities": UPSERT_MUNICIPALITIES,
+    "split_changes": SPLIT_CHANGES,
+    "apply_updates": APPLY_UPDATES,
+    "staged_table_replace": APPLY_UPDATES,
+    "snapshot_target_lookup": SNAPSHOT_TARGET_LOOKUP,
+    "snapshot_diff": SNAPSHOT_DIFF,
+    "status_transitions": STATUS_TRANSITIONS,
+    "municipality_name_changes": MUNICIPALITY_NAME_CHANGES,
+    "dimension_join_city": DIMENSION_JOIN_CITY,
+    "active_by_municipality": ACTIVE_BY_MUNICIPALITY,
+    "orphan_municipality_codes": ORPHAN_MUNICIPALITY_CODES,
+    "double_flag_establishments": DOUBLE_FLAG_ESTABLISHMENTS,
+    "gold_duplicate_keys": GOLD_DUPLICATE_KEYS,
+    "absent_from_latest_snapshot": ABSENT_FROM_LATEST_SNAPSHOT,
+    "approx_top_activity_codes": APPROX_TOP_ACTIVITY_CODES,
+    "clean_cnpj_identifiers": CLEAN_CNPJ_IDENTIFIERS,
+    "decode_status_and_flag": DECODE_STATUS_AND_FLAG,
+    "normalize_registry_text": NORMALIZE_REGISTRY_TEXT,
+    "clean_contact_digits": CLEAN_CONTACT_DIGITS,
+    "short_line_report": SHORT_LINE_REPORT,
+    "shard_discovery": SHARD_DISCOVERY,
+    "landing_month_summary": LANDING_MONTH_SUMMARY,
+    "snapshot_month_selection": SNAPSHOT_MONTH_SELECTION,
+    "change_summary": CHANGE_SUMMARY,
 }
