@@ -62,7 +62,9 @@ def classify_changes(snapshot: DataFrame, target: DataFrame | None, keys: Sequen
 
     Output is the snapshot's columns (any old status dropped) plus the
     status. Only the key and fingerprint of the target are read, and target
-    rows with NULL key parts are skipped since they can never match.
+    rows with NULL key parts are skipped since they can never match. A key
+    repeated many times in the snapshot is a skewed left side of a left outer
+    join, which adaptive execution splits.
     """
     h, status = audit.fingerprint, audit.status
     snap = snapshot.drop(status)
