@@ -1,0 +1 @@
+"""DataFrame operators: standardize, deduplicate, classify, merge, dimension joins."""

@@ -15,12 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from snapforge.operators.changes import (
-    classify_changes,
-    deduplicate,
-    first_load,
-    upsert,
-)
+from snapforge.operators.changes import apply_updates, classify_changes, deduplicate, upsert
 from snapforge.operators.standardize import standardize
 from snapforge.plans.inputs import (
     RAW_TABLES,
@@ -41,7 +36,8 @@ from snapforge.sources.storage import (
     table_exists,
     work_root,
 )
-from snapforge.spec import TableSpec
+from snapforge.sources.delimited import raw_schema
+from snapforge.spec import STATUS_CHANGED, TableSpec
 
 COUNTS_SCHEMA = StructType([
     StructField("table_name", StringType()),
@@ -269,7 +265,6 @@ def replay_municipality_history(spark: SparkSession, data_dir: str) -> DataFrame
 
 def silver_schema(spark: SparkSession, spec: TableSpec):
     """The Silver (and Gold) schema of a table, from its rules alone."""
-    from snapforge.sources.delimited import raw_schema
     return standardize(spark.createDataFrame([], raw_schema(spec)), spec, load_time("2000-01")).schema
 
 
@@ -285,8 +280,6 @@ def staged_table_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite a table from itself: the 2025-08 Gold overlaid with the changed
     rows of 2025-09 is published over the path it was read from, through a
     staged swap, and read back."""
-    from snapforge.operators.changes import apply_updates
-    from snapforge.spec import STATUS_CHANGED
     spec = ESTABLISHMENTS
     path = first_load_table(spark, data_dir, spec, "2025-08")
     current = spark.read.parquet(path)

@@ -13,15 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from snapforge.operators.changes import (
-    all_present,
-    classify_changes,
-    change_counts,
-    deduplicate,
-)
+from snapforge.operators.changes import all_present, change_counts, classify_changes, deduplicate
+from snapforge.operators.changes import apply_updates as overlay
+from snapforge.operators.changes import split_changes as split_inserts_updates
 from snapforge.operators.standardize import standardize
 from snapforge.plans.history import first_load_table, kept_month, kept_months, standardized_month
-from snapforge.plans.inputs import load_time_of, raw_rows
+from snapforge.plans.inputs import load_time, load_time_of, raw_rows
 from snapforge.registry import ESTABLISHMENTS, MUNICIPALITIES
 from snapforge.spec import STATUS_CHANGED, TableSpec
 
@@ -153,15 +150,12 @@ def split_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     gold = spark.read.parquet(first_load_table(spark, data_dir, spec, "2025-08"))
     snap = standardized_month(spark, data_dir, spec, "2025-09")
     kept = deduplicate(classify_changes(snap, gold, KEYS, spec.audit), KEYS, spec.audit.fingerprint)
-    from snapforge.operators.changes import split_changes as split
-    inserts, updates = split(kept, spec.audit)
+    inserts, updates = split_inserts_updates(kept, spec.audit)
     return inserts.unionByName(updates)
 
 
 def apply_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2025-08 Gold with the changed rows of 2025-09 overlaid; no inserts."""
-    from snapforge.operators.changes import apply_updates as overlay
-    from snapforge.plans.inputs import load_time
     spec = ESTABLISHMENTS
     gold = spark.read.parquet(first_load_table(spark, data_dir, spec, "2025-08"))
     snap = standardized_month(spark, data_dir, spec, "2025-09")

@@ -1,0 +1 @@
+"""Landing discovery, archive and delimited readers, and Parquet table storage."""

@@ -1,7 +1,6 @@
 """The monthly refresh end to end on a small landing tree, including stops
 at every publishing step followed by a rerun."""
 
-import datetime as dt
 import os
 import zipfile
 
