@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from snapforge.operators.changes import apply_updates, classify_changes, deduplicate, upsert
+from snapforge.operators.changes import apply_updates, classify_changes, deduplicate, rebuild_gold, upsert
 from snapforge.operators.standardize import standardize
 from snapforge.plans.inputs import (
     RAW_TABLES,
@@ -292,6 +292,13 @@ def staged_table_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def rebuild_establishment_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Establishment Gold rebuilt from every landed month in one pass (one
+    shuffle by key) instead of one merge per month; equals the replay."""
+    spec = ESTABLISHMENTS
+    return rebuild_gold(kept_months(raw_rows(spark, data_dir, spec), spec), spec)
+
+
 def change_counts_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """New, changed and unchanged keys and Gold size after every applied month,
     for both tables."""

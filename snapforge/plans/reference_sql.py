@@ -542,6 +542,7 @@ QUERY_SQL = {
     "optional_table_read": FIRST_LOAD_GOLD,
     "replay_establishment_history": REPLAYED_ESTABLISHMENT_GOLD,
     "replay_municipality_history": REPLAYED_MUNICIPALITY_GOLD,
+    "rebuild_establishment_gold": REPLAYED_ESTABLISHMENT_GOLD,
     "active_establishments_report": ACTIVE_ESTABLISHMENTS_REPORT,
     "status_by_state": STATUS_BY_STATE,
     "activity_code_counts": ACTIVITY_CODE_COUNTS,

@@ -55,3 +55,16 @@ def test_applying_a_month_twice_equals_once(spark, first, second):
 @given(st.lists(month, min_size=2, max_size=3))
 def test_result_does_not_depend_on_partitioning(spark, months):
     assert as_set(merge_all(spark, months, 1)) == as_set(merge_all(spark, months, 4))
+
+
+def test_one_pass_rebuild_equals_the_monthly_replay(spark, data_root):
+    from snapforge.operators.changes import rebuild_gold
+    from snapforge.plans.history import final_gold, kept_months
+    from snapforge.plans.inputs import raw_rows
+    from snapforge.registry import ESTABLISHMENTS
+    for folder in ("sf0.001", "odd"):
+        data_dir = f"{data_root}/{folder}"
+        replayed = final_gold(spark, data_dir, ESTABLISHMENTS)
+        rebuilt = rebuild_gold(kept_months(raw_rows(spark, data_dir, ESTABLISHMENTS), ESTABLISHMENTS),
+                               ESTABLISHMENTS)
+        assert as_set(rebuilt) == as_set(replayed)
