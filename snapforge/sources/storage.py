@@ -247,6 +247,15 @@ def partition_dirs(spark: SparkSession, path: str, column: str) -> dict[str, str
     return out
 
 
+def discard_staged(spark: SparkSession, staged: str) -> None:
+    """Delete a staged version that this run wrote and will not publish."""
+    if STAGING_TAG not in staged.rsplit("/", 1)[-1]:
+        raise ValueError(f"refusing to remove {staged}: not a staged output")
+    fs = _Fs(spark, staged)
+    if not fs.fs.delete(fs.p(staged), True):
+        raise OSError(f"could not remove {staged}")
+
+
 def remove_staged_dir(spark: SparkSession, staged: str, sub_dir: str) -> None:
     """Delete a folder inside a staged version that this run has just
     written; anything outside a staging folder is refused."""
