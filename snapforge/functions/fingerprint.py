@@ -38,6 +38,7 @@ def as_timestamp(at: datetime | Column | None) -> Column:
 
 
 def null_timestamp() -> Column:
+    """A NULL of timestamp type (the update time of a new row)."""
     return F.lit(None).cast("timestamp")
 
 

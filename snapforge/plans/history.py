@@ -171,6 +171,7 @@ def replayed(spark: SparkSession, data_dir: str, spec: TableSpec) -> Replay:
 
 
 def final_gold(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
+    """The published Gold after every landed month of ``spec``'s table."""
     return spark.read.parquet(replayed(spark, data_dir, spec).gold_path)
 
 

@@ -30,10 +30,12 @@ _MONTH = re.compile(r"^(\d{4})-(\d{2})$")
 
 
 def table_path(data_dir: str, table: str) -> str:
+    """Path of a landed table in a data folder."""
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A landed table of a data folder."""
     return spark.read.parquet(table_path(data_dir, table))
 
 
@@ -67,6 +69,7 @@ def months_of(raw: DataFrame) -> list[str]:
 
 
 def previous_month(month: str, back: int = 1) -> str:
+    """The ``YYYY-MM`` month ``back`` months before ``month``."""
     y, m = int(month[:4]), int(month[5:7])
     idx = y * 12 + (m - 1) - back
     return f"{idx // 12:04d}-{idx % 12 + 1:02d}"

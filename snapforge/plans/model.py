@@ -63,6 +63,7 @@ def transitions_to_next(kept: DataFrame) -> DataFrame:
 
 
 def with_features(df: DataFrame, features: Mapping[str, Column]) -> DataFrame:
+    """``df`` plus one ``f_<name>`` column per feature."""
     return df.select(*df.columns, *[c.alias(f"f_{n}") for n, c in features.items()])
 
 

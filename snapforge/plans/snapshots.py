@@ -68,6 +68,7 @@ def transitions(kept: DataFrame, keys: list[str], column: str, first_month: str
 
 
 def status_counts(kept: DataFrame) -> DataFrame:
+    """Kept keys per month and decoded registration status."""
     return kept.groupBy("ref_month", STATUS).agg(F.count(F.lit(1)).alias("key_count"))
 
 

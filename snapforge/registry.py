@@ -78,6 +78,7 @@ REGISTRY_SPECS = (MUNICIPALITIES, ESTABLISHMENTS)
 
 
 def spec_by_name(name: str) -> TableSpec:
+    """The preset spec of a registry table name."""
     for spec in REGISTRY_SPECS:
         if spec.name == name:
             return spec

@@ -29,6 +29,7 @@ from snapforge.spec import TableSpec
 
 
 def counts_path(lake: str, spec: TableSpec) -> str:
+    """Where the stream records per-month change counts."""
     return lake_path(lake, "change_counts", spec.name)
 
 

@@ -76,6 +76,15 @@ def test_refresh_counts_and_gold(spark, clean_run):
     assert len(gold_rows(spark, lake, MUNICIPALITIES)) == 3
 
 
+def test_report_from_the_refreshed_lake(spark, clean_run):
+    from snapforge.plans.reports import count_establishments
+    lake = f"{clean_run}/lake"
+    est = spark.read.parquet(lake_path(lake, "gold", ESTABLISHMENTS.name))
+    mun = spark.read.parquet(lake_path(lake, "gold", MUNICIPALITIES.name))
+    # One active head office with a number, plus the NULL-number row kept once per month.
+    assert {r[0]: r[1] for r in count_establishments(est, mun).collect()} == {"SIM": 3}
+
+
 def test_rerun_changes_nothing(spark, clean_run, tmp_path):
     lake = f"{clean_run}/lake"
     before = gold_rows(spark, lake, ESTABLISHMENTS)
