@@ -68,3 +68,14 @@ def test_publish_keeps_the_previous_version(spark, tmp_dir):
     previous = publish_staged(spark, staged, path, lambda: {"month": "m"})
     assert rows(spark.read.parquet(previous)) == [(1, "old")]
     assert rows(spark.read.parquet(path)) == [(2, "new")]
+
+
+def test_an_unreadable_table_is_an_error_not_empty(spark, tmp_dir):
+    import pytest
+    path = f"{tmp_dir}/broken"
+    os.makedirs(path)
+    # Bytes made up for the test: a data file that is not Parquet.
+    with open(f"{path}/part-00000.parquet", "wb") as fh:
+        fh.write(b"not parquet at all")
+    with pytest.raises(Exception):
+        read_or_empty(spark, path, spark.createDataFrame([], SCHEMA).schema).collect()
