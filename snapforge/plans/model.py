@@ -10,7 +10,7 @@ the closure rate of each value (shrunk toward the overall rate with
 are summed. Fitting is one grouped count over the unpivoted features; the
 fitted table holds one row per feature value, so applying it is a join to
 small, size-checked broadcast sides. Everything stays in Spark: no example, score
-or key passes through the driver.
+or key passes through the Spark driver.
 """
 
 from __future__ import annotations

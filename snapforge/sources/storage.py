@@ -254,13 +254,3 @@ def discard_staged(spark: SparkSession, staged: str) -> None:
     fs = _Fs(spark, staged)
     if not fs.fs.delete(fs.p(staged), True):
         raise OSError(f"could not remove {staged}")
-
-
-def remove_staged_dir(spark: SparkSession, staged: str, sub_dir: str) -> None:
-    """Delete a folder inside a staged version that this run has just
-    written; anything outside a staging folder is refused."""
-    if STAGING_TAG not in staged or not sub_dir.startswith(staged + "/"):
-        raise ValueError(f"refusing to remove {sub_dir}: not inside staged output {staged}")
-    fs = _Fs(spark, sub_dir)
-    if not fs.fs.delete(fs.p(sub_dir), True):
-        raise OSError(f"could not remove {sub_dir}")
