@@ -118,6 +118,9 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="snapforge-"))
         root = sc.getCheckpointDir()
+    elif sc.getCheckpointDir() is None:
+        # Named in the session's settings but not yet given to the context.
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
