@@ -75,3 +75,39 @@ def start_gold_stream(spark: SparkSession, source_dir: str, schema: StructType,
 def read_change_counts(spark: SparkSession, lake: str, spec: TableSpec) -> DataFrame:
     """Counts recorded per applied month, in the columns of the batch report."""
     return spark.read.parquet(counts_path(lake, spec)).select(*COUNTS_SCHEMA.fieldNames())
+
+
+# Name of the file a producer writes into a month folder once all of the
+# month's files are in place; it must not be empty (Spark's file sources skip
+# zero-byte files).
+READY_MARKER = "READY"
+BINARY_FILE_DDL = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+def apply_ready_months(markers: DataFrame, schema: StructType, spec: TableSpec, lake: str) -> list[str]:
+    """Merge the month folders whose completion markers are in this
+    micro-batch, in folder (month) order; each folder is read whole, however
+    many files the month was written as."""
+    spark = markers.sparkSession
+    folders = sorted({r[0].rsplit("/", 1)[0] for r in markers.select("path").collect()})
+    applied = []
+    for folder in folders:
+        rows = spark.read.schema(schema).option("pathGlobFilter", "*.parquet").parquet(folder)
+        applied += apply_snapshot_batch(rows, spec, lake)
+    return applied
+
+
+def start_gold_stream_by_month(spark: SparkSession, root: str, schema: StructType, spec: TableSpec,
+                               lake: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Like ``start_gold_stream`` for snapshots landing as one folder per
+    month (``<root>/<month>/*.parquet``) of any number of files: the stream
+    watches the folders' ``READY`` markers (contents never read), so a month
+    is merged only once it is complete."""
+    markers = (spark.readStream.format("binaryFile").schema(BINARY_FILE_DDL)
+                    .load(f"{root.rstrip('/')}/*/{READY_MARKER}")
+                    .select("path"))
+    writer = (markers.writeStream
+                     .foreachBatch(lambda batch, _epoch: apply_ready_months(batch, schema, spec, lake))
+                     .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
