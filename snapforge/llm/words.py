@@ -41,9 +41,9 @@ def mix(x: np.ndarray) -> np.ndarray:
 class Words:
     """The words of a batch of texts, text by text.
 
-    ``data`` holds all bytes with a line break after each text; ``start`` and
-    ``end`` are the words' byte positions in it, ``counts`` the words of each
-    text and ``first`` the index of each text's first word.
+    ``data`` holds all bytes with a line break after each text, which starts at
+    ``text_at``; ``start`` and ``end`` are the words' byte positions in it,
+    ``counts`` the words of each text and ``first`` the index of its first word.
     """
 
     data: np.ndarray
@@ -58,6 +58,11 @@ class Words:
         """The text each word belongs to."""
         return np.repeat(np.arange(len(self.counts)), self.counts)
 
+    def per_text(self, flags: np.ndarray) -> np.ndarray:
+        """Number of set flags, one for each byte of ``data``, in each text."""
+        total = np.concatenate([[0], np.cumsum(flags, dtype=np.int64)])
+        return np.diff(total[self.text_at])
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every word's bytes, taken eight bytes at a time."""
         padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
