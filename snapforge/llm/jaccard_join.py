@@ -18,20 +18,15 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapforge.llm.components import connected_components, saved
-from snapforge.llm.words import distinct_per_text, map_texts, mix, slices, split_words, window_hashes
+from snapforge.llm.recurring import recurring_keys, runs
+from snapforge.llm.words import distinct_per_text, map_texts, mix, split_words, window_hashes
 
 #: Shingles that one task holds at a time, when counting and when comparing.
 TASK_SHINGLES = 2_000_000
-#: Shingles gathered before they are sent off packed.
-PACK = 1_000_000
-#: A shingle in so many sets of one pack is common: it is then sent once, without them.
-COMMON = 8
-EVERYWHERE = np.int32(2**31 - 1)
 #: Bits of a node's token bitmap, by 64, and children of a tree node.
 BITMAP_WORDS, CHILDREN = 64, 8
 
@@ -59,83 +54,6 @@ def text_sets(docs: DataFrame, size: int = 5) -> DataFrame:
     return map_texts(docs.select("doc_id", "text"), work, "doc_id long, n_shingles long, set_id long")
 
 
-def _packed(offsets: np.ndarray, data: np.ndarray) -> pa.Array:
-    """Binary cells cut from one array."""
-    at = (offsets * data.dtype.itemsize).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(at), pa.py_buffer(np.ascontiguousarray(data))])
-
-
-def _runs(sorted_keys: np.ndarray) -> np.ndarray:
-    """Start of every run of equal values, and the end."""
-    return np.concatenate([[0], np.flatnonzero(np.diff(sorted_keys)) + 1, [len(sorted_keys)]]) if len(sorted_keys) else np.zeros(1, np.int64)
-
-
-def _by_set(key: np.ndarray, owner: np.ndarray, count: np.ndarray) -> dict:
-    order = np.argsort(owner, kind="stable")
-    at = _runs(owner[order])
-    return {"set_id": owner[order][at[:-1]], "n": np.diff(at), "keys": _packed(at, key[order]), "texts": _packed(at, count[order])}
-
-
-def recurring_shingles(docs: DataFrame, size: int, buckets: int) -> DataFrame:
-    """Per set, in several rows: its shingles that another set has too, with the number of sets.
-
-    A shingle is counted in the task of its hash. One that is common within a pack
-    is reported there and then, and only announced to that task, so that no task
-    receives every text that has a widespread phrase.
-    """
-    def pack(batches):
-        held, n = [], 0
-
-        def send():
-            key, owner = (np.concatenate(x) for x in zip(*held))
-            order = np.lexsort((owner, key))
-            key, owner = key[order], owner[order]
-            new = np.concatenate([[True], (key[1:] != key[:-1]) | (owner[1:] != owner[:-1])])
-            key, owner = key[new], owner[new]
-            at = _runs(key)
-            common = np.repeat(np.diff(at) >= COMMON, np.diff(at))
-            first = at[:-1][common[at[:-1]]]
-            if len(first):
-                known = _by_set(key[common], owner[common], np.full(int(common.sum()), EVERYWHERE))
-                yield pa.RecordBatch.from_pydict({"bucket": pa.array(known["set_id"] % buckets, pa.int32()), **known})
-            key, owner = np.concatenate([key[~common], key[first]]), np.concatenate([owner[~common], np.zeros(len(first), np.int64)])
-            bucket = (key % np.uint64(buckets)).astype(np.int32)
-            order = np.argsort(bucket, kind="stable")
-            at = _runs(bucket[order])
-            yield pa.RecordBatch.from_pydict({"bucket": bucket[order][at[:-1]], "set_id": pa.nulls(len(at) - 1, pa.int64()), "n": np.diff(at), "keys": _packed(at, key[order]), "texts": _packed(at, owner[order])})
-
-        for batch in slices(batches):
-            value, text, _, set_id = shingle_sets(batch["text"].to_pylist(), size)
-            held.append((value, set_id[text]))
-            n += len(value)
-            if n >= PACK:
-                yield from send()
-                held, n = [], 0
-        if n:
-            yield from send()
-
-    def count(table: pa.Table) -> pa.Table:
-        known = pc.is_valid(table["set_id"])
-        ready, rest = table.filter(known), table.filter(pc.invert(known))
-        key = np.frombuffer(b"".join(rest["keys"].to_pylist()), np.uint64)
-        owner = np.frombuffer(b"".join(rest["texts"].to_pylist()), np.int64)
-        order = np.lexsort((owner, key))
-        key, owner = key[order], owner[order]
-        new = np.ones(len(key), bool)
-        new[1:] = (key[1:] != key[:-1]) | (owner[1:] != owner[:-1])
-        key, owner = key[new], owner[new]
-        at = _runs(key)
-        sets = np.diff(at)
-        told = np.bincount(np.repeat(np.arange(len(sets)), sets), owner == 0, len(sets)) > 0
-        sets = np.repeat(np.where(told, EVERYWHERE, sets).astype(np.int32), sets)
-        keep = (sets > 1) & (owner != 0)
-        found = pa.table(_by_set(key[keep], owner[keep], sets[keep]))
-        return pa.concat_tables([found, ready.select(found.column_names).cast(found.schema)])
-
-    sent = docs.select("text").mapInArrow(pack, "bucket int, set_id long, n long, keys binary, texts binary")
-    return sent.groupBy("bucket").applyInArrow(count, "set_id long, n long, keys binary, texts binary")
-
-
 def _prefixes(found: DataFrame, share: int) -> DataFrame:
     """The rarest recurring shingles of each set that can link: columns key and set_id.
 
@@ -147,7 +65,7 @@ def _prefixes(found: DataFrame, share: int) -> DataFrame:
     def work(batches):
         for batch in batches:
             keys, owners = [], []
-            for set_id, n, key, count in zip(*(batch[c].to_pylist() for c in ("set_id", "n_shingles", "keys", "texts"))):
+            for set_id, n, key, count in zip(*(batch[c].to_pylist() for c in ("set_id", "n_shingles", "keys", "owners"))):
                 key, count = np.frombuffer(b"".join(key), np.uint64), np.frombuffer(b"".join(count), np.int32)
                 key, at = np.unique(key, return_index=True)
                 spare = len(key) - (-(-share * n // 100))
@@ -248,8 +166,12 @@ def near_duplicates(docs: DataFrame, size: int = 5, share: int = 75) -> DataFram
     classes = saved(classes, "classes")
     total = classes.agg(F.sum("n_shingles")).first()[0] or 0
 
-    found = recurring_shingles(docs, size, 1 + total // TASK_SHINGLES)
-    found = found.groupBy("set_id").agg(F.sum("n").alias("n"), F.collect_list("keys").alias("keys"), F.collect_list("texts").alias("texts"))
+    def shingles_of(batch):
+        value, text, _, set_id = shingle_sets(batch["text"].to_pylist(), size)
+        return value, set_id[text]
+
+    found = recurring_keys(docs.select("text"), shingles_of, 1 + total // TASK_SHINGLES).withColumnRenamed("owner", "set_id")
+    found = found.groupBy("set_id").agg(F.sum("n").alias("n"), F.collect_list("keys").alias("keys"), F.collect_list("owners").alias("owners"))
     found = found.join(classes.select("set_id", "n_shingles"), "set_id").filter(F.col("n") * 100 >= F.col("n_shingles") * share)
     prefixes = saved(_prefixes(found, share), "prefixes")
     hubs = prefixes.groupBy("key").agg(F.min("set_id").alias("hub"), F.count("*").alias("n")).filter("n > 1")
@@ -288,7 +210,7 @@ def _block_links(docs: DataFrame, members: DataFrame, size: int, share: int) ->
         table = table.take(order)
         a, b = [], []
         block, set_id = table["component"].to_numpy(), table["set_id"].to_numpy()
-        at = _runs(block)
+        at = runs(block)
         for lo, hi in zip(at[:-1], at[1:]):
             value, _, n, found = shingle_sets(table["text"].slice(lo, hi - lo).to_pylist(), size)
             own = found == set_id[lo:hi]  # a repeated doc_id can bring another text along
