@@ -20,8 +20,7 @@ BATCH_BYTES = 1 << 18
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+_LOWER = bytes(range(256)).lower()
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _KEEP = np.array([(1 << 8 * k) - 1 for k in range(9)], np.uint64)
 
@@ -79,13 +78,15 @@ class Words:
         return out
 
 
-def split_words(texts: Sequence[str | None], lower: bool = False) -> Words:
+def split_words(texts: Sequence[str | None], lower: bool = False, change: bytes | None = None) -> Words:
+    """Cut texts into words, after replacing bytes by the table ``change`` or lower-casing A-Z."""
     parts = [(t or "").encode("utf-8", "replace") for t in texts]
     sizes = np.fromiter((len(p) + 1 for p in parts), np.int64, len(parts))
     text_at = np.concatenate([[0], np.cumsum(sizes)])
-    data = np.frombuffer(b"\n".join([*parts, b""]), np.uint8)
-    if lower:
-        data = _LOWER[data]
+    data = b"\n".join([*parts, b""])
+    if lower or change:
+        data = data.translate(change or _LOWER)
+    data = np.frombuffer(data, np.uint8)
     inside = ~_SPACE[data]
     edge = np.flatnonzero(inside[1:] != inside[:-1]) + 1
     if len(inside) and inside[0]:
