@@ -15,7 +15,7 @@ import math
 import re
 from dataclasses import dataclass, field
 from functools import lru_cache
-from html.parser import HTMLParser
+from html import unescape
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -24,7 +24,7 @@ from snapforge.llm.boosted_trees import BoostedTrees
 from snapforge.llm.words import map_texts
 
 #: Generated pages to learn from.
-TRAIN_PAGES = 1_500
+TRAIN_PAGES = 600
 #: What a change between main text and the rest costs, in log probability.
 CHANGE = 1.5
 
@@ -47,17 +47,36 @@ class Node:
     children: list[int] = field(default_factory=list)
 
 
-class PageTree(HTMLParser):
+#: A comment, a script or style with its content, a tag (its slash, name and attributes), or other markup.
+_MARKUP = re.compile(
+    r"""<!--.*?(?:-->|\Z)|<(script|style)\b[^>]*>.*?(?:</\1\s*>|\Z)
+    |<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+|[^>]*)>|<[!?/][^>]*>|<[a-zA-Z!/][^>]*\Z""",
+    re.S | re.I | re.X,
+)
+_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+
+
+class PageTree:
     """Elements in page order, and text pieces as (element, text); None as text ends a block."""
 
     def __init__(self, html: str):
-        super().__init__(convert_charrefs=True)
         self.nodes, self.text, self.open = [Node("", [], -1, 0)], [], [0]
-        cut = html.rfind("<")
-        if cut > html.rfind(">") and re.match(r"<[a-zA-Z/!]", html[cut : cut + 2]):
-            html = html[:cut]  # a tag that breaks off
-        self.feed(html)
-        self.close()
+        done = 0
+        for found in _MARKUP.finditer(html):
+            if found.start() > done:
+                self.text.append((self.open[-1], unescape(html[done : found.start()])))
+            done = found.end()
+            _, slash, tag, rest = found.groups()
+            if tag:
+                tag = tag.lower()
+                if tag not in INLINE:
+                    self.text.append((self.open[-1], None))
+                if slash:
+                    self._end(tag)
+                else:
+                    self.start(tag, rest)
+        if done < len(html):
+            self.text.append((self.open[-1], unescape(html[done:])))
 
     def _end(self, tag: str, within: frozenset = frozenset()) -> None:
         for k in range(len(self.open) - 1, 0, -1):
@@ -68,9 +87,7 @@ class PageTree(HTMLParser):
             if name in within:
                 return
 
-    def handle_starttag(self, tag, attrs):
-        if tag not in INLINE:
-            self.text.append((self.open[-1], None))
+    def start(self, tag: str, rest: str) -> None:
         if tag in ENDS_P:
             self._end("p", SCOPE)
         elif tag in ENDS_SELF:
@@ -78,81 +95,77 @@ class PageTree(HTMLParser):
         if tag in VOID:
             return
         parent = self.open[-1]
-        words = [w for k, v in attrs if k in ("class", "id", "role") and v for w in re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", v).lower())]
-        self.nodes.append(Node(tag, words[:20], parent, self.nodes[parent].depth + 1))
+        names = " ".join(filter(None, (x for m in _NAMES.findall(rest) for x in m))) if "=" in rest else ""
+        words = re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", names).lower()) if names else []
+        self.nodes.append(Node(tag, words, parent, self.nodes[parent].depth + 1))
         self.nodes[parent].children.append(len(self.nodes) - 1)
-        self.open.append(len(self.nodes) - 1)
-
-    def handle_startendtag(self, tag, attrs):
-        self.handle_starttag(tag, attrs)
-        if tag not in VOID:
-            self._end(tag)
-
-    def handle_endtag(self, tag):
-        if tag not in INLINE:
-            self.text.append((self.open[-1], None))
-        self._end(tag)
+        if not rest.endswith("/"):
+            self.open.append(len(self.nodes) - 1)
 
-    def handle_data(self, data):
-        if data:
-            self.text.append((self.open[-1], data))
 
-
-def node_features(tree: PageTree, odds: dict[str, float]) -> tuple[np.ndarray, np.ndarray]:
-    """A row of features for each element, and the characters of its own text.
+def node_features(tree: PageTree, odds: dict[str, float]) -> tuple[np.ndarray, list[int]]:
+    """A row of features for each element, and the characters of its own text (-1: never shown).
 
     ``odds``: how much an attribute word or tag speaks for main text.
     """
     nodes, n = tree.nodes, len(tree.nodes)
-    own, commas, silent, link = np.zeros(n), np.zeros(n), np.zeros(n, bool), np.zeros(n, bool)
-    for k, node in enumerate(nodes[1:], 1):
+    own, marks, silent, link = [0] * n, [0] * n, [False] * n, [False] * n
+    for k in range(1, n):
+        node = nodes[k]
         silent[k] = silent[node.parent] or node.tag in SILENT
         link[k] = link[node.parent] or node.tag == "a"
     for k, piece in tree.text:
         if piece and not silent[k]:
             own[k] += len(piece.strip())
-            commas[k] += piece.count(",") + piece.count(".")
-    text, linked, tags, marks, paragraphs = own.copy(), own * link, np.ones(n), commas.copy(), np.array([float(x.tag == "p") for x in nodes])
+            marks[k] += piece.count(",") + piece.count(".")
+    text, linked, tags, paragraphs = own[:], [o if x else 0 for o, x in zip(own, link)], [1] * n, [x.tag == "p" for x in nodes]
     for k in range(n - 1, 0, -1):
-        for total in (text, linked, tags, marks, paragraphs):
-            total[nodes[k].parent] += total[k]
-    rows = np.zeros((n, 14))
+        up = nodes[k].parent
+        text[up] += text[k]
+        linked[up] += linked[k]
+        tags[up] += tags[k]
+        marks[up] += marks[k]
+        paragraphs[up] += paragraphs[k]
+    rows, best, worst = [], [0.0] * n, [0.0] * n
+    whole = max(text[0], 1)
     for k, node in enumerate(nodes):
-        up = rows[node.parent] if k else np.zeros(14)
-        said = [odds.get(w, 0.0) for w in node.words]
-        siblings = nodes[node.parent].children if k else [0]
-        high, low, tag = max(said, default=0.0), min(said, default=0.0), odds.get("<" + node.tag, 0.0)
-        rows[k] = (
-            math.log1p(text[k]), text[k] / max(text[0], 1), linked[k] / max(text[k], 1), text[k] / tags[k], marks[k] / max(text[k], 1), math.log1p(paragraphs[k]),
-            node.depth, len(siblings), text[k] / max(text[node.parent], 1) if k else 1.0,
-            high, low, tag, max(up[12], high, tag), min(up[13], low, tag),
-        )
-    own[silent] = -1
-    return rows, own
-
-
-def choose(tree: PageTree, p: np.ndarray, own: np.ndarray) -> np.ndarray:
+        high = low = 0.0
+        for word in node.words:
+            said = odds.get(word, 0.0)
+            high, low = max(high, said), min(low, said)
+        tag, up, length = odds.get("<" + node.tag, 0.0), max(node.parent, 0), max(text[k], 1)
+        best[k], worst[k] = max(best[up], high, tag), min(worst[up], low, tag)
+        rows.append((
+            length, text[k] / whole, linked[k] / length, text[k] / tags[k], marks[k] / length, paragraphs[k],
+            node.depth, len(nodes[up].children), text[k] / max(text[up], 1), high, low, tag, best[k], worst[k],
+        ))
+    return np.array(rows, np.float32), [-1 if x else o for x, o in zip(silent, own)]
+
+
+def choose(tree: PageTree, p: np.ndarray, own: list[int]) -> list[bool]:
     """The elements whose own text is main text, in the likeliest choice without contradictions.
 
     From the root down, an element is before (0), in (1) or cut from (2) the main text;
     the state never falls.
     """
-    n = len(tree.nodes)
-    weight = np.where(own < 0, 0, 0.2 + np.log1p(np.maximum(own, 0)))
-    yes, no = np.log(np.clip(p, 1e-4, 1)) * weight, np.log(np.clip(1 - p, 1e-4, 1)) * weight
-    total = np.stack([no, yes, no], 1)
-    step = np.zeros((n, 3), int)
+    n, nodes = len(tree.nodes), tree.nodes
+    size = np.array(own)
+    weight = np.where(size < 0, 0, 0.2 + np.log1p(np.maximum(size, 0)))
+    before = (np.log(np.clip(1 - p, 1e-4, 1)) * weight).tolist()
+    inside, after = (np.log(np.clip(p, 1e-4, 1)) * weight).tolist(), before[:]
     for k in range(n - 1, 0, -1):
-        a, b, c = total[k]
-        step[k] = (0 if a >= b - CHANGE else 1, 1 if b >= c - CHANGE else 2, 2)
-        total[tree.nodes[k].parent] += (max(a, b - CHANGE), max(b, c - CHANGE), c)
-    state = np.zeros(n, int)
+        up = nodes[k].parent
+        before[up] += max(before[k], inside[k] - CHANGE)
+        inside[up] += max(inside[k], after[k] - CHANGE)
+        after[up] += after[k]
+    state = [0] * n
     for k in range(1, n):
-        state[k] = step[k][state[tree.nodes[k].parent]]
-    return (state == 1) & (own >= 0)
+        up = state[nodes[k].parent]
+        state[k] = (int(before[k] < inside[k] - CHANGE), 1 + (inside[k] < after[k] - CHANGE), 2)[up]
+    return [s == 1 and o >= 0 for s, o in zip(state, own)]
 
 
-def kept_text(tree: PageTree, keep: np.ndarray) -> str:
+def kept_text(tree: PageTree, keep: list[bool]) -> str:
     """Text of the chosen elements: blocks joined by one space, white space inside them made one."""
     return " ".join("".join(" " if t is None else t for k, t in tree.text if t is None or keep[k]).split())
 
@@ -212,23 +225,25 @@ def sample_page(rng: np.random.Generator) -> str:
     return f"<html><head><title>{words(2, 6)}</title></head><body>{body}</body></html>"
 
 
-class _MarkedTree(PageTree):
+class MarkedTree(PageTree):
+    """A generated page, with the elements that belong to its article."""
+
     def __init__(self, html: str):
-        self.marked = {0: False}
+        self.marked = [False]
         super().__init__(html)
 
-    def handle_starttag(self, tag, attrs):
+    def start(self, tag: str, rest: str) -> None:
         before = len(self.nodes)
-        super().handle_starttag(tag, attrs)
+        super().start(tag, rest)
         if len(self.nodes) > before:
-            self.marked[before] = any(k == "data-main" for k, _ in attrs)
+            self.marked.append("data-main" in rest)
 
 
 @lru_cache(maxsize=2)
 def learn_pages(pages: int = TRAIN_PAGES, seed: int = 17) -> tuple[BoostedTrees, dict[str, float]]:
     """The trees, and what attribute words and tags say, from generated pages."""
     rng = np.random.default_rng(seed)
-    trees = [_MarkedTree(sample_page(rng)) for _ in range(pages)]
+    trees = [MarkedTree(sample_page(rng)) for _ in range(pages)]
     seen: dict[str, list[int]] = {}
     for tree in trees:
         for k, node in enumerate(tree.nodes[1:], 1):

@@ -222,3 +222,12 @@ def _block_links(docs: DataFrame, members: DataFrame, size: int, share: int) ->
         return pa.table({"a": np.concatenate([*a, np.zeros(0, np.int64)]), "b": np.concatenate([*b, np.zeros(0, np.int64)])})
 
     return rows.groupBy("task").applyInArrow(compare, "a long, b long").filter("a <> b")
+
+
+def drop_near_duplicates(docs: DataFrame, size: int = 5, share: int = 75) -> DataFrame:
+    """One document of each group of near duplicates, that with the smallest doc_id, with all columns.
+
+    Texts without words and rows with a null doc_id stay.
+    """
+    gone = near_duplicates(docs, size, share).filter("doc_id <> component_id").select("doc_id").distinct()
+    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
