@@ -65,12 +65,11 @@ def _prefixes(found: DataFrame, share: int) -> DataFrame:
     def work(batches):
         for batch in batches:
             keys, owners = [], []
-            for set_id, n, key, count in zip(*(batch[c].to_pylist() for c in ("set_id", "n_shingles", "keys", "owners"))):
-                key, count = np.frombuffer(b"".join(key), np.uint64), np.frombuffer(b"".join(count), np.int32)
-                key, at = np.unique(key, return_index=True)
+            for set_id, n, key, count in zip(*(batch[c].to_pylist() for c in ("set_id", "n_shingles", "keys", "counts"))):
+                key, count = np.frombuffer(key, np.uint64), np.frombuffer(count, np.int32)
                 spare = len(key) - (-(-share * n // 100))
                 if spare >= 0:
-                    first = key[np.lexsort((key, count[at]))[: spare + 1]]
+                    first = key[np.lexsort((key, count))[: spare + 1]]
                     keys.append(first)
                     owners.append(np.full(len(first), set_id))
             if keys:
@@ -171,7 +170,6 @@ def near_duplicates(docs: DataFrame, size: int = 5, share: int = 75) -> DataFram
         return value, set_id[text]
 
     found = recurring_keys(docs.select("text"), shingles_of, 1 + total // TASK_SHINGLES).withColumnRenamed("owner", "set_id")
-    found = found.groupBy("set_id").agg(F.sum("n").alias("n"), F.collect_list("keys").alias("keys"), F.collect_list("owners").alias("owners"))
     found = found.join(classes.select("set_id", "n_shingles"), "set_id").filter(F.col("n") * 100 >= F.col("n_shingles") * share)
     prefixes = saved(_prefixes(found, share), "prefixes")
     hubs = prefixes.groupBy("key").agg(F.min("set_id").alias("hub"), F.count("*").alias("n")).filter("n > 1")

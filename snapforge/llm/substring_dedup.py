@@ -97,7 +97,7 @@ def remove_repeats(docs: DataFrame, size: int = WINDOW) -> DataFrame:
 
     total = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     found = recurring_keys(docs, phrases_of, 1 + total // 25 // TASK_PHRASES)
-    found = found.groupBy((F.col("owner") - 1).alias("doc_id")).agg(F.collect_list("keys").alias("keys"))
+    found = found.select((F.col("owner") - 1).alias("doc_id"), "keys")
 
     def cut(batch):
         texts = batch["text"].to_pylist()
@@ -107,7 +107,7 @@ def remove_repeats(docs: DataFrame, size: int = WINDOW) -> DataFrame:
         bounds = np.searchsorted(text, np.arange(len(texts) + 1))
         for k, keys in enumerate(batch["keys"].to_pylist()):
             own = slice(bounds[k], bounds[k + 1])
-            keep[own] = np.isin(phrase[own], np.frombuffer(b"".join(keys), np.uint64))
+            keep[own] = np.isin(phrase[own], np.frombuffer(keys, np.uint64))
         phrase, text, start, windows = phrase[keep], text[keep], start[keep], windows[keep]
         data, last = words.data.tobytes(), start + windows + size - 2
         spelled = [b" ".join(data[a:b].split()) for a, b in zip(words.start[start].tolist(), words.end[last].tolist())]
