@@ -100,7 +100,8 @@ def apply_month(spark: SparkSession, snapshot: DataFrame, spec: TableSpec, gold_
     and a rerun after a stop changes nothing.
     """
     state = read_state(spark, gold_path)
-    if state and state.get("month") and state["month"] >= month:
+    applied = (state or {}).get("applied", {})
+    if month in applied:
         return MonthResult(spec.name, month, 0, 0, 0, int(state.get("gold_rows", -1)), skipped=True)
     target = read_optional(spark, gold_path)
     before = 0
@@ -113,8 +114,8 @@ def apply_month(spark: SparkSession, snapshot: DataFrame, spec: TableSpec, gold_
     def published_state() -> dict:
         # The counts are observed during the write itself: no second pass.
         counts = result.counts()
-        return {"table": spec.name, "month": month, **counts,
-                "gold_rows": before + counts["new_rows"]}
+        counts["gold_rows"] = before + counts["new_rows"]
+        return {"table": spec.name, "month": month, **counts, "applied": applied | {month: counts}}
 
     replace_table(result.table, gold_path, state=published_state)
     final = read_state(spark, gold_path) or {}

@@ -8,15 +8,18 @@ and swapping directories with two renames, checking each result:
 2. rename ``<path>`` to ``<path>.__previous_<run>``,
 3. rename the staging directory to ``<path>``.
 
-A stop between 2 and 3 leaves no ``<path>``; ``recover_table`` (called by
-every read) then finishes the swap when the staged version is complete, or
-puts the previous version back. So a reader always sees the old or the new
-version, never an empty or mixed one. Previous versions are kept as
+Between 2 and 3 there is no ``<path>``; the reads here then take the complete
+staged version, or the previous one, from where it lies (``live_path``) and
+rename nothing. After a stop there, the next write finishes or undoes the
+swap (``recover_table``). So these reads see the old or the new version, never
+an empty or mixed one; a plain ``spark.read.parquet`` can find no table for a
+moment. Previous versions are kept as
 rollback points and are never deleted here; pruning them is a retention
 decision left to the operator.
 
-All file operations go through Hadoop's FileSystem API, so the same code
-works on a local disk, HDFS or an object store connector.
+All file operations go through Hadoop's FileSystem API. Tables need a file
+system that renames a folder in one step, such as HDFS or a local disk; on an
+object store a rename is a copy, and a stop within it can leave part of a table.
 """
 
 from __future__ import annotations
@@ -116,6 +119,8 @@ def work_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="snapforge-"))
         root = sc.getCheckpointDir()
     elif sc.getCheckpointDir() is None:
@@ -152,30 +157,40 @@ def recover_table(spark: SparkSession, path: str) -> str:
     return "restored"
 
 
+def live_path(spark: SparkSession, path: str) -> str:
+    """Where the table's current version lies: ``path``, or during a swap the
+    complete staged version or the previous one. Nothing is renamed."""
+    fs = _Fs(spark, path)
+    if not fs.exists(path) and (backups := fs.siblings(path, PREVIOUS_TAG)):
+        staged = f"{path}{STAGING_TAG}{backups[-1].rsplit(PREVIOUS_TAG, 1)[1]}"
+        found = staged if fs.exists(f"{staged}/{STAGED_MARKER}") else backups[-1]
+        return path if fs.exists(path) else found  # the swap may have ended meanwhile
+    return path
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when the path holds a table with data files (after recovery)."""
-    recover_table(spark, path)
+    """True when there is a table with data files."""
+    path = live_path(spark, path)
     fs = _Fs(spark, path)
     return fs.exists(path) and fs.has_data_files(path)
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The table at ``path``, or an empty DataFrame of ``schema`` when the
-    path is missing or holds no data files. A leftover of an interrupted
-    swap is recovered first; any other read error propagates."""
+    path is missing or holds no data files; any other read error propagates."""
     if not table_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(path)
+    return spark.read.parquet(live_path(spark, path))
 
 
 def read_optional(spark: SparkSession, path: str) -> DataFrame | None:
     """The table at ``path``, or None when there is none yet."""
-    return spark.read.parquet(path) if table_exists(spark, path) else None
+    return spark.read.parquet(live_path(spark, path)) if table_exists(spark, path) else None
 
 
 def read_state(spark: SparkSession, path: str) -> dict[str, Any] | None:
     """The state recorded with the table's current version, if any."""
-    recover_table(spark, path)
+    path = live_path(spark, path)
     text = _Fs(spark, path).read_text(f"{path}/{STATE_FILE}")
     return None if text is None else json.loads(text)
 
@@ -219,8 +234,8 @@ def publish_staged(spark: SparkSession, staged: str, path: str,
         fs.rename(path, previous)
     try:
         fs.rename(staged, path)
-    except OSError:
-        if previous:
+    except Exception:  # a failed check, or an error from the file system
+        if previous and not fs.exists(path):
             fs.rename(previous, path)
         raise
     return previous

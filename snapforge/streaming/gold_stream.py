@@ -1,7 +1,7 @@
 """Gold maintained from snapshots arriving as a stream.
 
-Each micro-batch holds whole monthly snapshots (a month arrives as one
-file, so the file source is read one file per trigger). ``foreachBatch``
+Each micro-batch holds whole monthly snapshots: a month is a folder of any
+number of files, read once its completion marker is there. ``foreachBatch``
 merges every month of the batch, in month order, into Gold through the same
 ``apply_month`` as the batch jobs, and records the month's change counts.
 
@@ -45,8 +45,8 @@ def apply_snapshot_batch(batch: DataFrame, spec: TableSpec, lake: str) -> list[s
         result = apply_month(spark, snap, spec, gold, month)
         if not result.skipped:
             applied.append(month)
-        state = read_state(spark, gold) or {}
-        if state.get("month") == month:
+        state = (read_state(spark, gold) or {}).get("applied", {}).get(month)
+        if state:
             row = [(spec.name, month, state["new_rows"], state["changed_rows"],
                     state["unchanged_rows"], state["gold_rows"])]
             (spark.createDataFrame(row, COUNTS_SCHEMA).write.mode("overwrite")
@@ -55,23 +55,6 @@ def apply_snapshot_batch(batch: DataFrame, spec: TableSpec, lake: str) -> list[s
     return applied
 
 
-def start_gold_stream(spark: SparkSession, source_dir: str, schema: StructType, spec: TableSpec,
-                      lake: str, checkpoint: str, available_now: bool = True,
-                      files_per_trigger: int = 1) -> StreamingQuery:
-    """Start maintaining ``spec``'s Gold from snapshot files landing in
-    ``source_dir`` (rows of the raw layout plus ``ref_month``). Progress is
-    kept in ``checkpoint``; ``available_now`` processes what is there and
-    stops, otherwise the query keeps watching the folder."""
-    stream = (spark.readStream.schema(schema)
-                   .option("maxFilesPerTrigger", files_per_trigger)
-                   .parquet(source_dir))
-    writer = (stream.writeStream
-                    .foreachBatch(lambda batch, _epoch: apply_snapshot_batch(batch, spec, lake))
-                    .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
-
-
 def read_change_counts(spark: SparkSession, lake: str, spec: TableSpec) -> DataFrame:
     """Counts recorded per applied month, in the columns of the batch report."""
     return spark.read.parquet(counts_path(lake, spec)).select(*COUNTS_SCHEMA.fieldNames())
@@ -97,9 +80,9 @@ def apply_ready_months(markers: DataFrame, schema: StructType, spec: TableSpec,
     return applied
 
 
-def start_gold_stream_by_month(spark: SparkSession, root: str, schema: StructType, spec: TableSpec,
+def start_gold_stream(spark: SparkSession, root: str, schema: StructType, spec: TableSpec,
                                lake: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Like ``start_gold_stream`` for snapshots landing as one folder per
+    """Start maintaining ``spec``'s Gold from snapshots landing as one folder per
     month (``<root>/<month>/*.parquet``) of any number of files: the stream
     watches the folders' ``READY`` markers (contents never read), so a month
     is merged only once it is complete."""

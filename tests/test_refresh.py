@@ -126,3 +126,63 @@ def test_stop_at_any_rename_then_rerun(spark, clean_run, tmp_path, monkeypatch):
         monkeypatch.setattr(storage._Fs, "rename", real_rename)
         run_both(spark, f"{clean_run}/landing", lake)
         assert gold_rows(spark, lake, ESTABLISHMENTS) == expected, f"stop at rename {stop_at}"
+
+
+def one_archive(root, month, name, text, at):
+    """Write an archive at a given time; the lines are made up for the test."""
+    os.makedirs(f"{root}/{month}", exist_ok=True)
+    path = f"{root}/{month}/{name}"
+    if text is None:
+        with open(path, "wb") as fh:
+            fh.write(b"not an archive")
+    else:
+        with zipfile.ZipFile(path, "w") as zf:
+            zf.writestr("E.CSV", text.encode("iso-8859-1"))
+    os.utime(path, (at, at))
+
+
+def test_late_and_repaired_archives_and_older_months_reach_gold(spark, tmp_path):
+    root, lake = f"{tmp_path}/landing", f"{tmp_path}/lake"
+    first, second = (list(MONTHS.values())[k] for k in (0, 1))
+    lines = lambda rows: "".join(est_line(*r) + "\r\n" for r in rows)
+    run = lambda month: {r["table_name"]: r for r in refresh(spark, root, lake, month, load_time(month), on_error="skip").collect()}
+    size = lambda: len(gold_rows(spark, lake, ESTABLISHMENTS))
+
+    one_archive(root, "2026-01", "Estabelecimentos0.zip", None, 1_000)
+    assert run("2026-01")["tb_estabelecimentos"]["status"] == "failed"
+    assert not os.path.exists(lake_path(lake, "gold", ESTABLISHMENTS.name))
+
+    one_archive(root, "2026-01", "Estabelecimentos1.zip", lines(first[:1]), 2_000)
+    assert run("2026-01")["tb_estabelecimentos"]["new_rows"] == 1 == size()
+    one_archive(root, "2026-01", "Estabelecimentos0.zip", lines(first[1:]), 3_000)
+    assert run("2026-01")["tb_estabelecimentos"]["new_rows"] == size() - 1
+    full = size()
+    assert full == len(first)
+    run("2026-01")
+    assert size() == full
+
+    one_archive(root, "2025-12", "Estabelecimentos0.zip", lines(second), 4_000)
+    older = run("2025-12")["tb_estabelecimentos"]
+    assert older["ref_month"] == "2025-12" and older["new_rows"] == size() - full > 0
+
+
+def test_reading_during_a_swap_moves_nothing(spark, tmp_path, monkeypatch):
+    from snapforge.sources import storage
+    path, seen = f"{tmp_path}/table", []
+    storage.replace_table(spark.range(2), path)
+    rename = storage._Fs.rename
+
+    def watched(self, src, dst):
+        rename(self, src, dst)
+        seen.append(storage.read_optional(spark, path).count())
+
+    monkeypatch.setattr(storage._Fs, "rename", watched)
+    storage.replace_table(spark.range(5), path)
+    assert seen == [5, 5] and spark.read.parquet(path).count() == 5
+
+
+def test_archive_paths_of_object_stores():
+    from snapforge.sources.archives import UnsupportedPath, _open, file_system_uri
+    assert file_system_uri("s3a://bucket/2026-01/a.zip") == "s3://bucket/2026-01/a.zip"
+    with pytest.raises(UnsupportedPath):
+        _open("nowhere://bucket/a.zip")

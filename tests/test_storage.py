@@ -57,7 +57,10 @@ def test_stop_before_staging_finished_restores_the_old_version(spark, tmp_dir):
     staged = stage_table(spark.createDataFrame([(1, "new")], SCHEMA), path)
     run = staged.rsplit(".__staging_", 1)[1]
     os.rename(path, f"{path}{PREVIOUS_TAG}{run}")  # staged version never marked complete
-    assert read_or_empty(spark, path, spark.createDataFrame([], SCHEMA).schema).count() == 1
+    # A read takes the old version from where it lies; the next write puts it back.
+    assert rows(read_or_empty(spark, path, spark.createDataFrame([], SCHEMA).schema)) == [(1, "old")]
+    assert not os.path.exists(path)
+    assert recover_table(spark, path) == "restored"
     assert rows(spark.read.parquet(path)) == [(1, "old")]
 
 
