@@ -27,7 +27,7 @@ from snapforge.llm.words import map_texts, mix, split_words
 #: Words of an item that may differ, by a hundred; items with fewer words are left out, as chance finds them too.
 EDITS, MIN_WORDS = 20, 8
 #: Random walks, places in a key, the share of equal places expected at most edits, and the wanted recall.
-WALKS, PLACES, ALIKE, RECALL = 4, 4, 0.6, 0.95
+WALKS, PLACES, ALIKE, RECALL = 4, 4, 0.6, 0.99
 #: Items that every task holds at a time; more are looked for in several passes.
 ITEMS = 20_000
 _PLAIN = bytes(range(256)).lower().translate(bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation)))
