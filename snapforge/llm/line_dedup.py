@@ -16,36 +16,42 @@ from snapforge.llm.components import connected_components, saved
 
 #: Lines with fewer words repeat by chance and always stay.
 MIN_WORDS = 5
-#: Letters of a long word, and edits allowed in a hundred characters.
-LONG, EDITS = 4, 10
+#: Letters of a long word.
+LONG = 4
+#: Near lines differ by so many edits in a hundred characters, and by no more than the second number at all.
+EDITS, MOST_EDITS = 10, 200
 #: The SimHash: sums of 10 bits, 6 in a long; its bits in blocks of 20.
 LANES, SUMS, BLOCKS = 6, 10, 3
+#: Lines with more words are hashed by an even share of their distinct words, so that no sum overflows.
+MOST_WORDS = 500
 _ONES = sum(1 << 10 * k for k in range(LANES))
-_BREAK = r"[\x00-/:-@\[-`{-\x7F]+"
+_BREAKS = "".join(chr(c) for c in range(127) if not chr(c).isalnum() and chr(c) != "\0")
 
 
 def _words(line: Column) -> Column:
-    return F.array_remove(F.split(F.lower(line), _BREAK), "")
+    """Words of a line in small letters, cut at ASCII white space and punctuation."""
+    return F.array_remove(F.split(F.translate(F.lower(line), _BREAKS, " " * len(_BREAKS)), " "), "")
 
 
-def _simhash(table: DataFrame, keys: list[str]) -> DataFrame:
-    """Per line of ``keys``, with its array ``words``: the bits that most of its long words' hashes have,
+def _simhash(lines: DataFrame) -> DataFrame:
+    """Replace the array ``words`` by ``simhash``: the bits that most of a line's long words' hashes have,
     or of all its words' if none is long.
 
-    A line with more than 500 words counts an even share of them, chosen by hash.
+    Each line is summed in place, six bits in one addition, so lines need no shuffle.
     """
-    long = F.filter("words", lambda word: F.length(word) >= LONG)
-    long = table.select(*keys, "words", long.alias("long")).withColumn("long", F.when(F.size("long") > 0, F.col("long")).otherwise(F.col("words")))
-    each = long.select(*keys, F.size("long").alias("n"), F.explode("long").alias("word"))
-    each = each.withColumn("h", F.xxhash64("word")).filter(F.pmod("h", 1 + F.floor(F.col("n") / 500)) == 0)
-    sums = [F.sum(F.shiftrightunsigned("h", k).bitwiseAND(F.lit(_ONES))).alias(f"s{k}") for k in range(SUMS)]
-    summed = each.groupBy(*keys).agg(F.count("*").alias("n"), *sums)
+    long = lines.withColumn("long", F.filter("words", lambda word: F.length(word) >= LONG))
+    hashes = F.transform(F.when(F.size("long") > 0, F.col("long")).otherwise(F.col("words")), lambda word: F.xxhash64(word))
+    hashed = long.withColumn("h", hashes).drop("words", "long")
+    share = F.filter(F.array_distinct("h"), lambda h: F.pmod(h, 1 + F.floor(F.size("h") / MOST_WORDS)) == 0)
+    hashed = hashed.withColumn("h", F.when(F.size("h") > MOST_WORDS, share).otherwise(F.col("h")))
+
+    # A lane starts at 511 less half the words, so its top bit tells whether most words have the bit.
+    start = (511 - F.floor(F.size("h") / 2)) * F.lit(_ONES)
     bits = F.lit(0).cast("long")
     for k in range(SUMS):
-        for lane in range(LANES):
-            most = 2 * F.shiftrightunsigned(f"s{k}", 10 * lane).bitwiseAND(F.lit(1023)) > F.col("n")
-            bits = bits + F.when(most, F.lit(1 << (LANES * k + lane))).otherwise(F.lit(0))
-    return summed.select(*keys, bits.alias("simhash"))
+        lanes = F.aggregate("h", start, lambda all, h: all + F.shiftrightunsigned(h, k).bitwiseAND(F.lit(_ONES)))
+        bits = bits + F.shiftleft(F.shiftrightunsigned(lanes, SUMS - 1).bitwiseAND(F.lit(_ONES)), k)
+    return hashed.withColumn("simhash", bits).drop("h")
 
 
 def _near(lines: DataFrame, texts: DataFrame) -> DataFrame:
@@ -64,16 +70,18 @@ def _near(lines: DataFrame, texts: DataFrame) -> DataFrame:
     spelled = texts.join(places, ["doc_id", "text_id"]).select("line", F.array_join(_words(F.element_at(F.split("text", "\n"), F.col("at") + 1)), " ").alias("spelled"))
     spelled = saved(spelled.groupBy("line").agg(F.first("spelled").alias("spelled")), "spelled")
     both = pairs.join(spelled.select(F.col("line").alias("a"), F.col("spelled").alias("x")), "a").join(spelled.select(F.col("line").alias("b"), F.col("spelled").alias("y")), "b")
-    most = F.floor(F.greatest(F.length("x"), F.length("y")) * EDITS / 100).cast("int")
-    return both.filter((F.abs(F.length("x") - F.length("y")) <= most) & (F.levenshtein("x", "y") <= most)).select("a", "b")
+    most = F.least(F.floor(F.greatest(F.length("x"), F.length("y")) * EDITS / 100), F.lit(MOST_EDITS)).cast("int")
+    # With a bound, the distance takes time linear in a line's length; it is -1 beyond the bound.
+    return both.filter(F.call_function("levenshtein", F.col("x"), F.col("y"), most) >= 0).select("a", "b")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Places of lines that go: doc_id, text_id (hash of the text), and the array ``gone`` of line numbers from 0."""
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_id"), "text").filter("doc_id is not null and text is not null")
     lines = texts.select("doc_id", "text_id", F.posexplode(F.split("text", "\n")).alias("at", "line")).withColumn("words", _words(F.col("line")))
-    lines = lines.filter(F.size("words") >= MIN_WORDS).select("doc_id", "text_id", "at", F.xxhash64("words").alias("line"), "words")
-    hashed = saved(_simhash(lines, ["doc_id", "text_id", "at", "line"]), "lines")
+    lines = lines.select("doc_id", "text_id", "at", F.xxhash64("words").alias("line"), F.size("words").alias("n"), "words")
+    # Short lines go after the write: a filter before it would cut every line into words twice.
+    hashed = saved(_simhash(lines), "lines").filter(F.col("n") >= MIN_WORDS).drop("n")
     first = F.min(F.struct("doc_id", "text_id", "at")).alias("first")
     distinct = saved(hashed.groupBy("line").agg(first, F.first("simhash").alias("simhash")).select("line", "first.*", "simhash"), "distinct-lines")
     groups = connected_components(_near(distinct, texts))
