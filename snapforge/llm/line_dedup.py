@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapforge.llm.components import connected_components, saved
+from snapforge.operators.joins import broadcast_if_small
 
 #: Lines with fewer words repeat by chance and always stay.
 MIN_WORDS = 5
@@ -67,7 +68,8 @@ def _near(lines: DataFrame, texts: DataFrame) -> DataFrame:
     pairs = saved(same.union(close.select(F.col("head").alias("a"), "b")).distinct(), "line-pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
     places = saved(lines.join(wanted, "line").select("line", "doc_id", "text_id", "at"), "places")
-    spelled = texts.join(places, ["doc_id", "text_id"]).select("line", F.array_join(_words(F.element_at(F.split("text", "\n"), F.col("at") + 1)), " ").alias("spelled"))
+    # A few candidate lines go to the texts; only if there are many do the texts move.
+    spelled = texts.join(broadcast_if_small(places), ["doc_id", "text_id"]).select("line", F.array_join(_words(F.element_at(F.split("text", "\n"), F.col("at") + 1)), " ").alias("spelled"))
     spelled = saved(spelled.groupBy("line").agg(F.first("spelled").alias("spelled")), "spelled")
     both = pairs.join(spelled.select(F.col("line").alias("a"), F.col("spelled").alias("x")), "a").join(spelled.select(F.col("line").alias("b"), F.col("spelled").alias("y")), "b")
     most = F.least(F.floor(F.greatest(F.length("x"), F.length("y")) * EDITS / 100), F.lit(MOST_EDITS)).cast("int")
