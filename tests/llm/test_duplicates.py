@@ -6,7 +6,7 @@ import numpy as np
 
 from snapforge.llm.components import connected_components
 from snapforge.llm.jaccard_join import drop_near_duplicates, linked_groups, near_duplicates
-from snapforge.llm.line_dedup import drop_repeated_lines
+from snapforge.llm.line_dedup import _simhash, drop_repeated_lines
 from snapforge.llm.substring_dedup import remove_repeats
 from texts import corpus, empty
 
@@ -93,3 +93,13 @@ def test_empty_tables(spark):
     docs = empty(spark)
     for job in (near_duplicates, drop_near_duplicates, remove_repeats, drop_repeated_lines):
         assert job(docs).count() == 0
+
+
+def test_line_hash_has_the_bits_of_most_long_words(spark):
+    words = [["alpha", "beta", "gamma", "of"], ["delta"] * 3 + ["omega"] * 2, ["a", "b", "c"], [f"word{k}" for k in range(499)]]
+    found = _simhash(spark.createDataFrame([(k, w) for k, w in enumerate(words)], "n int, words array<string>")).collect()
+    hashes = {r.word: r.h for r in spark.createDataFrame([(w,) for w in {w for line in words for w in line}], "word string").selectExpr("word", "xxhash64(word) h").collect()}
+    for row in found:
+        used = [hashes[w] for w in words[row.n] if len(w) >= 4] or [hashes[w] for w in words[row.n]]
+        most = sum(1 << b for b in range(60) if 2 * sum(h >> b & 1 for h in used) > len(used))
+        assert row.simhash == most
