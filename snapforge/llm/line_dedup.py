@@ -17,10 +17,8 @@ from snapforge.operators.joins import broadcast_if_small
 
 #: Lines with fewer words repeat by chance and always stay.
 MIN_WORDS = 5
-#: Letters of a long word.
-LONG = 4
-#: Near lines differ by so many edits in a hundred characters, and by no more than the second number at all.
-EDITS, MOST_EDITS = 10, 200
+#: Letters of a long word, and edits allowed in a hundred characters.
+LONG, EDITS = 4, 10
 #: The SimHash: sums of 10 bits, 6 in a long; its bits in blocks of 20.
 LANES, SUMS, BLOCKS = 6, 10, 3
 #: Lines with more words are hashed by an even share of their distinct words, so that no sum overflows.
@@ -72,8 +70,8 @@ def _near(lines: DataFrame, texts: DataFrame) -> DataFrame:
     spelled = texts.join(broadcast_if_small(places), ["doc_id", "text_id"]).select("line", F.array_join(_words(F.element_at(F.split("text", "\n"), F.col("at") + 1)), " ").alias("spelled"))
     spelled = saved(spelled.groupBy("line").agg(F.first("spelled").alias("spelled")), "spelled")
     both = pairs.join(spelled.select(F.col("line").alias("a"), F.col("spelled").alias("x")), "a").join(spelled.select(F.col("line").alias("b"), F.col("spelled").alias("y")), "b")
-    most = F.least(F.floor(F.greatest(F.length("x"), F.length("y")) * EDITS / 100), F.lit(MOST_EDITS)).cast("int")
-    # With a bound, the distance takes time linear in a line's length; it is -1 beyond the bound.
+    most = F.floor(F.greatest(F.length("x"), F.length("y")) * EDITS / 100).cast("int")
+    # Given the edits allowed, Spark compares only places near each other; the distance is -1 beyond them.
     return both.filter(F.call_function("levenshtein", F.col("x"), F.col("y"), most) >= 0).select("a", "b")
 
 
