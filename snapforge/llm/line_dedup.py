@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from snapforge.llm.components import connected_components, saved
 from snapforge.operators.joins import broadcast_if_small
 
-#: Lines with fewer words repeat by chance and always stay.
-MIN_WORDS = 5
+#: Characters of a line from which on near lines are looked for: in shorter ones no edit is allowed.
+MIN_CHARS = 10
 #: Letters of a long word, and edits allowed in a hundred characters.
 LONG, EDITS = 4, 10
 #: The SimHash: sums of 10 bits, 6 in a long; its bits in blocks of 20.
@@ -79,12 +79,12 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """Places of lines that go: doc_id, text_id (hash of the text), and the array ``gone`` of line numbers from 0."""
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_id"), "text").filter("doc_id is not null and text is not null")
     lines = texts.select("doc_id", "text_id", F.posexplode(F.split("text", "\n")).alias("at", "line")).withColumn("words", _words(F.col("line")))
-    lines = lines.select("doc_id", "text_id", "at", F.xxhash64("words").alias("line"), F.size("words").alias("n"), "words")
-    # Short lines go after the write: a filter before it would cut every line into words twice.
-    hashed = saved(_simhash(lines), "lines").filter(F.col("n") >= MIN_WORDS).drop("n")
+    lines = lines.select("doc_id", "text_id", "at", F.xxhash64("words").alias("line"), F.length(F.array_join("words", " ")).alias("chars"), "words")
+    # Lines without words go after the write: a filter before it would cut every line into words twice.
+    hashed = saved(_simhash(lines), "lines").filter("chars > 0")
     first = F.min(F.struct("doc_id", "text_id", "at")).alias("first")
-    distinct = saved(hashed.groupBy("line").agg(first, F.first("simhash").alias("simhash")).select("line", "first.*", "simhash"), "distinct-lines")
-    groups = connected_components(_near(distinct, texts))
+    distinct = saved(hashed.groupBy("line").agg(first, F.first("chars").alias("chars"), F.first("simhash").alias("simhash")).select("line", "first.*", "chars", "simhash"), "distinct-lines")
+    groups = connected_components(_near(distinct.filter(F.col("chars") >= MIN_CHARS), texts))
     lead = distinct.join(groups, distinct.line == groups.node).groupBy("component").agg(first)
     lead = groups.join(lead, "component").select(F.col("node").alias("line"), F.col("first").alias("lead"))
     keep = distinct.select("line", F.struct("doc_id", "text_id", "at").alias("own")).join(lead, "line", "left").select("line", F.coalesce("lead", "own").alias("keep"))
@@ -95,8 +95,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """Documents without the lines that an earlier document, or place, has; all columns stay.
 
-    Documents that lose lines and have no word left go. Null texts, lines of under
-    ``MIN_WORDS`` words and documents with a null doc_id stay as they are. Rows with
+    Documents that lose lines and have no word left go. Null texts, lines
+    without words and documents with a null doc_id stay as they are. Rows with
     the same doc_id and text count as one and keep the same lines. A column ``n_chars``
     is set to the new length.
     """

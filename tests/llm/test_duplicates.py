@@ -83,12 +83,18 @@ def test_repeated_lines_keep_their_first_place(spark):
     before, found = {r.doc_id: r for r in docs.collect()}, {r.doc_id: r for r in drop_repeated_lines(docs).collect()}
     n = max(before)
     assert found[n - 2] == before[n - 2]
-    assert found[n - 1].text == "short one\nnew words that stand here" and found[n - 1].n_chars == 35
+    assert found[n - 1].text == "new words that stand here" and found[n - 1].n_chars == 25
     assert found[n].text == "last words that nobody else has" or found[n] == before[n]  # SimHash finds near lines by chance
     assert 24 not in found and 25 not in found  # copies of document 0
     assert all(found[k] == before[k] for k in [*range(24), 31, 32, 33, 34])
 
 
+def test_short_lines_and_lines_without_spaces_repeat_too(spark):
+    texts = ["All rights reserved.\n\n今天天气很好我们一起去公园散步吧\none", "all rights reserved\n\ntwo", "今天天气很好我们一起去公园散步吧\nthree"]
+    found = drop_repeated_lines(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in found} == {0: texts[0], 1: "\ntwo", 2: "three"}
+
+
 def test_empty_tables(spark):
     docs = empty(spark)
     for job in (near_duplicates, drop_near_duplicates, remove_repeats, drop_repeated_lines):
