@@ -1,10 +1,10 @@
 """Lines that repeat across a corpus, exactly or nearly, with DataFrame functions only.
 
 A line counts by its words in small letters, without punctuation. Lines with the same
-words are one. The others get a SimHash of their long words; lines whose hashes differ
-in at most two bits share one of three blocks of bits and are joined on them. Pairs
-whose edit distance is small enough are links, and of each connected group of lines
-only the first occurrence, by doc_id and place, stays.
+words are one. The others get keys, pairs of their rarest words or runs of characters,
+and lines that share a key are compared if both features stand at about the same place.
+Pairs whose edit distance is small enough are links, and of each connected group of
+lines only the first occurrence, by doc_id and place, stays.
 """
 
 from __future__ import annotations
@@ -15,15 +15,12 @@ from pyspark.sql import functions as F
 from snapforge.llm.components import connected_components, saved
 from snapforge.operators.joins import broadcast_if_small
 
-#: Characters of a line from which on near lines are looked for: in shorter ones no edit is allowed.
-MIN_CHARS = 10
-#: Letters of a long word, and edits allowed in a hundred characters.
-LONG, EDITS = 4, 10
-#: The SimHash: sums of 10 bits, 6 in a long; its bits in blocks of 20.
-LANES, SUMS, BLOCKS = 6, 10, 3
-#: Lines with more words are hashed by an even share of their distinct words, so that no sum overflows.
-MOST_WORDS = 500
-_ONES = sum(1 << 10 * k for k in range(LANES))
+#: Edits allowed in a hundred characters, and the length from which that is one edit at least.
+EDITS, MIN_CHARS = 10, 10
+#: Features in a sketch; lines with fewer words than the second number also get a sketch of characters.
+SKETCH, FEW_WORDS = 6, 10
+#: Letters beyond which a longer word is not preferred further.
+LONGEST = 16
 _BREAKS = "".join(chr(c) for c in range(127) if not chr(c).isalnum() and chr(c) != "\0")
 
 
@@ -32,38 +29,56 @@ def _words(line: Column) -> Column:
     return F.array_remove(F.split(F.translate(F.lower(line), _BREAKS, " " * len(_BREAKS)), " "), "")
 
 
-def _simhash(lines: DataFrame) -> DataFrame:
-    """Replace the array ``words`` by ``simhash``: the bits that most of a line's long words' hashes have,
-    or of all its words' if none is long.
+def _sketch(features: Column, text: Column) -> Column:
+    """The features with the least hashes, and where they stand in the text.
 
-    Each line is summed in place, six bits in one addition, so lines need no shuffle.
+    Each letter halves a hash, so long words, which are rarer, come first.
     """
-    long = lines.withColumn("long", F.filter("words", lambda word: F.length(word) >= LONG))
-    hashes = F.transform(F.when(F.size("long") > 0, F.col("long")).otherwise(F.col("words")), lambda word: F.xxhash64(word))
-    hashed = long.withColumn("h", hashes).drop("words", "long")
-    share = F.filter(F.array_distinct("h"), lambda h: F.pmod(h, 1 + F.floor(F.size("h") / MOST_WORDS)) == 0)
-    hashed = hashed.withColumn("h", F.when(F.size("h") > MOST_WORDS, share).otherwise(F.col("h")))
+    rank = lambda x: F.call_function("shiftrightunsigned", F.xxhash64(x), F.least(F.length(x), F.lit(LONGEST)))
+    ranked = F.transform(F.array_distinct(features), lambda x: F.struct(rank(x).alias("h"), x.alias("x")))
+    least = F.slice(F.sort_array(ranked), 1, SKETCH)
+    return F.transform(least, lambda f: F.struct(f["h"].alias("h"), F.call_function("instr", text, f["x"]).alias("at")))
 
-    # A lane starts at 511 less half the words, so its top bit tells whether most words have the bit.
-    start = (511 - F.floor(F.size("h") / 2)) * F.lit(_ONES)
-    bits = F.lit(0).cast("long")
-    for k in range(SUMS):
-        lanes = F.aggregate("h", start, lambda all, h: all + F.shiftrightunsigned(h, k).bitwiseAND(F.lit(_ONES)))
-        bits = bits + F.shiftleft(F.shiftrightunsigned(lanes, SUMS - 1).bitwiseAND(F.lit(_ONES)), k)
-    return hashed.withColumn("simhash", bits).drop("h")
 
+def _sketched(lines: DataFrame) -> DataFrame:
+    """Replace the array ``words`` by ``chars``, the line's length, and ``sketches``.
 
-def _near(lines: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links a, b between distinct lines (columns line, doc_id, text_id, at, simhash)."""
-    size = LANES * SUMS // BLOCKS
-    # Lines with the same hash hang on the first of them; only different hashes are compared.
-    heads = lines.groupBy("simhash").agg(F.min("line").alias("head"))
-    same = lines.join(heads, "simhash").filter("line <> head").select(F.col("head").alias("a"), F.col("line").alias("b"))
-    block = F.explode(F.array(*[F.struct(F.lit(k).alias("k"), F.shiftrightunsigned("simhash", size * k).bitwiseAND(F.lit((1 << size) - 1)).alias("bits")) for k in range(BLOCKS)]))
-    blocks = heads.select("head", "simhash", block.alias("block")).select("head", "simhash", "block.*")
-    other = blocks.select("k", "bits", F.col("head").alias("b"), F.col("simhash").alias("other"))
-    close = blocks.join(other, ["k", "bits"]).filter((F.col("simhash") < F.col("other")) & (F.bit_count(F.col("simhash").bitwiseXOR(F.col("other"))) < BLOCKS))
-    pairs = saved(same.union(close.select(F.col("head").alias("a"), "b")).distinct(), "line-pairs")
+    Words serve as features; where there are few, as in short lines and in scripts
+    without spaces, runs of three characters do too.
+    """
+    lines = lines.withColumn("spelled", F.array_join("words", " ")).withColumn("dense", F.when(F.size("words") < FEW_WORDS, F.array_join("words", "")))
+    runs = F.split(F.regexp_replace("dense", "(.)(?=(.)(.))", "$1$2$3 "), " ")
+    sketches = F.array(_sketch(F.col("words"), F.col("spelled")), _sketch(runs, F.col("dense")))
+    return lines.withColumn("chars", F.length("spelled")).withColumn("sketches", sketches).drop("words", "spelled", "dense")
+
+
+def _most_edits(a: str, b: str) -> Column:
+    """Edits allowed between lines of the lengths ``a`` and ``b``."""
+    return F.floor(F.greatest(a, b) * EDITS / 100).cast("int")
+
+
+def _keyed(lines: DataFrame) -> DataFrame:
+    """Lines by each key that several of them have, with the key's least line as ``head``.
+
+    A key is a pair of features from one sketch; ``p`` and ``q`` are their places.
+    """
+    pair = lambda x, y: F.struct(F.xxhash64(x["h"], y["h"]).alias("key"), x["at"].alias("p"), y["at"].alias("q"))
+    pairs = F.transform("sketch", lambda x, k: F.transform(F.slice("sketch", k + 2, SKETCH), lambda y: pair(x, y)))
+    keyed = lines.select("line", "chars", F.explode("sketches").alias("sketch")).select("line", "chars", F.inline(F.flatten(pairs)))
+    heads = keyed.groupBy("key").agg(F.min(F.struct("line", "chars", "p", "q")).alias("head"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    return saved(keyed.join(heads, "key"), "line-keys")
+
+
+def _close() -> Column:
+    """Whether two lines, the second's columns named other_, can be within the edits allowed:
+    no edit moves a place, or changes the length, by more than one."""
+    most = _most_edits("chars", "other_chars")
+    return (F.abs(F.col("chars") - F.col("other_chars")) <= most) & (F.abs(F.col("p") - F.col("other_p")) <= most) & (F.abs(F.col("q") - F.col("other_q")) <= most)
+
+
+def _links(pairs: DataFrame, lines: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs a, b of lines that are within the edits allowed."""
+    pairs = saved(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
     places = saved(lines.join(wanted, "line").select("line", "doc_id", "text_id", "at"), "places")
     # A few candidate lines go to the texts; only if there are many do the texts move.
@@ -72,18 +87,29 @@ def _near(lines: DataFrame, texts: DataFrame) -> DataFrame:
     both = pairs.join(spelled.select(F.col("line").alias("a"), F.col("spelled").alias("x")), "a").join(spelled.select(F.col("line").alias("b"), F.col("spelled").alias("y")), "b")
     most = F.floor(F.greatest(F.length("x"), F.length("y")) * EDITS / 100).cast("int")
     # Given the edits allowed, Spark compares only places near each other; the distance is -1 beyond them.
-    return both.filter(F.call_function("levenshtein", F.col("x"), F.col("y"), most) >= 0).select("a", "b")
+    return saved(both.filter(F.call_function("levenshtein", F.col("x"), F.col("y"), most) >= 0).select("a", "b"), "line-links")
+
+
+def _near(lines: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links a, b between distinct lines (columns line, doc_id, text_id, at, chars, sketches).
+
+    Lines are compared with the head of each of their keys.
+    """
+    keyed = _keyed(lines)
+    to_head = keyed.select("*", *[F.col(f"head.{c}").alias(f"other_{c}") for c in ("line", "chars", "p", "q")])
+    links = _links(to_head.filter((F.col("line") != F.col("other_line")) & _close()).select(F.col("line").alias("a"), F.col("other_line").alias("b")), lines, texts)
+    return links
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Places of lines that go: doc_id, text_id (hash of the text), and the array ``gone`` of line numbers from 0."""
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_id"), "text").filter("doc_id is not null and text is not null")
     lines = texts.select("doc_id", "text_id", F.posexplode(F.split("text", "\n")).alias("at", "line")).withColumn("words", _words(F.col("line")))
-    lines = lines.select("doc_id", "text_id", "at", F.xxhash64("words").alias("line"), F.length(F.array_join("words", " ")).alias("chars"), "words")
+    lines = lines.select("doc_id", "text_id", "at", F.xxhash64("words").alias("line"), "words")
     # Lines without words go after the write: a filter before it would cut every line into words twice.
-    hashed = saved(_simhash(lines), "lines").filter("chars > 0")
+    hashed = saved(_sketched(lines), "lines").filter("chars > 0")
     first = F.min(F.struct("doc_id", "text_id", "at")).alias("first")
-    distinct = saved(hashed.groupBy("line").agg(first, F.first("chars").alias("chars"), F.first("simhash").alias("simhash")).select("line", "first.*", "chars", "simhash"), "distinct-lines")
+    distinct = saved(hashed.groupBy("line").agg(first, F.first("chars").alias("chars"), F.first("sketches").alias("sketches")).select("line", "first.*", "chars", "sketches"), "distinct-lines")
     groups = connected_components(_near(distinct.filter(F.col("chars") >= MIN_CHARS), texts))
     lead = distinct.join(groups, distinct.line == groups.node).groupBy("component").agg(first)
     lead = groups.join(lead, "component").select(F.col("node").alias("line"), F.col("first").alias("lead"))

@@ -6,9 +6,9 @@ import numpy as np
 
 from snapforge.llm.components import connected_components
 from snapforge.llm.jaccard_join import drop_near_duplicates, linked_groups, near_duplicates
-from snapforge.llm.line_dedup import _simhash, drop_repeated_lines
+from snapforge.llm.line_dedup import drop_repeated_lines
 from snapforge.llm.substring_dedup import remove_repeats
-from texts import corpus, empty
+from texts import corpus, empty, sentence
 
 
 def words(text):
@@ -84,7 +84,7 @@ def test_repeated_lines_keep_their_first_place(spark):
     n = max(before)
     assert found[n - 2] == before[n - 2]
     assert found[n - 1].text == "new words that stand here" and found[n - 1].n_chars == 25
-    assert found[n].text == "last words that nobody else has" or found[n] == before[n]  # SimHash finds near lines by chance
+    assert found[n].text == "last words that nobody else has"
     assert 24 not in found and 25 not in found  # copies of document 0
     assert all(found[k] == before[k] for k in [*range(24), 31, 32, 33, 34])
 
@@ -101,11 +101,35 @@ def test_empty_tables(spark):
         assert job(docs).count() == 0
 
 
-def test_line_hash_has_the_bits_of_most_long_words(spark):
-    words = [["alpha", "beta", "gamma", "of"], ["delta"] * 3 + ["omega"] * 2, ["a", "b", "c"], [f"word{k}" for k in range(499)]]
-    found = _simhash(spark.createDataFrame([(k, w) for k, w in enumerate(words)], "n int, words array<string>")).collect()
-    hashes = {r.word: r.h for r in spark.createDataFrame([(w,) for w in {w for line in words for w in line}], "word string").selectExpr("word", "xxhash64(word) h").collect()}
-    for row in found:
-        used = [hashes[w] for w in words[row.n] if len(w) >= 4] or [hashes[w] for w in words[row.n]]
-        most = sum(1 << b for b in range(60) if 2 * sum(h >> b & 1 for h in used) > len(used))
-        assert row.simhash == most
+def near_copies(rng, line, kind):
+    """The line with one word in ten replaced, or with random letters changed, within a tenth of its characters."""
+    words = line.split()
+    if kind == "words":
+        for k in rng.sample(range(len(words)), len(words) // 10):
+            words[k] = "".join(rng.choice("ijklmnop") for _ in words[k])
+        return " ".join(words)
+    letters = list(line)
+    for k in rng.sample(range(len(letters)), len(letters) // 20):
+        letters[k] = rng.choice("ijklmnop")
+    return "".join(letters)
+
+
+def distance(a, b):
+    row = list(range(len(b) + 1))
+    for k, x in enumerate(a, 1):
+        new = [k]
+        for j, y in enumerate(b, 1):
+            new.append(min(row[j] + 1, new[-1] + 1, row[j - 1] + (x != y)))
+        row = new
+    return row[-1]
+
+
+def test_near_lines_against_brute_force(spark):
+    rng = random.Random(12)
+    for kind, recall in (("words", 0.97), ("letters", 0.9)):
+        lines = [sentence(rng, rng.randint(10, 40)) for _ in range(200)]
+        copies = [near_copies(rng, line, kind) for line in lines]
+        near = {200 + k for k, (a, b) in enumerate(zip(lines, copies)) if distance(a, b) <= max(len(a), len(b)) // 10}
+        left = {r.doc_id for r in drop_repeated_lines(spark.createDataFrame([*enumerate(lines + copies)], "doc_id long, text string")).collect()}
+        assert len(near) > 100 and left >= set(range(400)) - near
+        assert len(near - left) >= recall * len(near), (kind, len(near - left), len(near))
