@@ -93,12 +93,20 @@ def _links(pairs: DataFrame, lines: DataFrame, texts: DataFrame) -> DataFrame:
 def _near(lines: DataFrame, texts: DataFrame) -> DataFrame:
     """Links a, b between distinct lines (columns line, doc_id, text_id, at, chars, sketches).
 
-    Lines are compared with the head of each of their keys.
+    Lines are compared with the head of each of their keys first. That joins most copies of
+    a widespread line; then all lines with a common key that are still apart are compared.
     """
     keyed = _keyed(lines)
     to_head = keyed.select("*", *[F.col(f"head.{c}").alias(f"other_{c}") for c in ("line", "chars", "p", "q")])
     links = _links(to_head.filter((F.col("line") != F.col("other_line")) & _close()).select(F.col("line").alias("a"), F.col("other_line").alias("b")), lines, texts)
-    return links
+    groups = connected_components(links).select(F.col("node").alias("line"), "component")
+    apart = keyed.filter("line <> head.line").drop("head").join(groups, "line", "left").withColumn("component", F.coalesce("component", "line"))
+    apart = saved(apart, "lines-apart")
+    mixed = apart.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least < most").select("key")
+    apart = apart.join(mixed, "key")
+    other = apart.select("key", *[F.col(c).alias(f"other_{c}") for c in ("line", "chars", "p", "q", "component")])
+    rest = apart.join(other, "key").filter((F.col("component") < F.col("other_component")) & _close())
+    return links.union(_links(rest.select(F.col("line").alias("a"), F.col("other_line").alias("b")), lines, texts))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:

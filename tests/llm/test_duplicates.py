@@ -133,3 +133,11 @@ def test_near_lines_against_brute_force(spark):
         left = {r.doc_id for r in drop_repeated_lines(spark.createDataFrame([*enumerate(lines + copies)], "doc_id long, text string")).collect()}
         assert len(near) > 100 and left >= set(range(400)) - near
         assert len(near - left) >= recall * len(near), (kind, len(near - left), len(near))
+
+
+def test_near_lines_meet_beside_unlike_ones(spark):
+    rng = random.Random(13)
+    lines = ["station " + " ".join("".join(rng.choice("abcdefgh") for _ in range(3)) for _ in range(15)) for _ in range(40)]
+    copies = [line[:-1] + "x" for line in lines]
+    left = drop_repeated_lines(spark.createDataFrame([*enumerate(lines + copies)], "doc_id long, text string"))
+    assert sorted(r.doc_id for r in left.collect()) == list(range(40))
