@@ -119,13 +119,10 @@ class Items:
         for n in sorted({len(w) for w in self.words}):
             if n <= len(hashes):
                 known = total[n - 1 :] - total[: len(total) - n + 1]
-                # Each edit changes two pairs at most. Of the windows of one place, those with
-                # the most known pairs lie closest to the item: the ends of each such run serve.
+                # Each edit changes two pairs at most. Items may overlap or hold one another, so
+                # every window with enough known pairs is looked at.
                 start = np.flatnonzero(known >= n - 1 - 2 * (n * EDITS // 100))
                 start = start[text[start] == text[start + n - 1]]
-                left, right = known[np.maximum(start - 1, 0)], known[np.minimum(start + 1, len(known) - 1)]
-                own = known[start]
-                start = start[(own >= left) & (own >= right) & ((own > left) | (own > right) | (start == words.first[text[start]]))]
                 starts.append(start)
                 lengths.append(np.full(len(start), n))
         start, length = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (starts, lengths))
