@@ -1,4 +1,4 @@
-"""Jobs over a folder of corpus tables: ``documents``, ``labels``, ``pages`` and ``benchmark``.
+"""Jobs over a folder of corpus tables: ``documents``, ``labels``, ``pages``, ``benchmark`` and ``embeddings``.
 
 Each takes (spark, data_dir), reads its whole tables and returns one row per text or finding.
 """
@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapforge.llm import decontaminate, html_text, jaccard_join, language_id, language_model, line_dedup, mixing, quality_classifier, quality_rules, substring_dedup
+from snapforge.llm import decontaminate, html_text, jaccard_join, language_id, language_model, line_dedup, mixing, phrases, quality_classifier, quality_rules, simhash, substring_dedup, whitening
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -75,3 +75,19 @@ def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
 def unrepeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents without lines that an earlier document has, exactly or nearly."""
     return line_dedup.drop_repeated_lines(_table(spark, data_dir, "documents"))
+
+
+def language_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stand together most often."""
+    return phrases.collocations(_table(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's first 16 whitened components; a deviation beyond 64 bits is NULL here."""
+    found = whitening.whiten(_table(spark, data_dir, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint and the group of those within two bits."""
+    return simhash.similar_fingerprints(_table(spark, data_dir, "documents"))
