@@ -91,7 +91,7 @@ def task_of(key: np.ndarray, tasks: int) -> np.ndarray:
 
 
 def place_of(key: np.ndarray, share: int) -> np.ndarray:
-    return ((key & np.uint64(0xFFFFFFFF)) % np.uint64(share)).astype(np.int64)
+    return (key.astype(np.uint32) % np.uint32(share)).astype(np.int64)
 
 
 def _packs(batches) -> Iterator[Runs]:
@@ -117,14 +117,16 @@ def _marks(docs: DataFrame, keys_of, least: int, tasks: int) -> Marks:
             key, count = key[at[:-1]], np.diff(at).astype(np.int32)
             task = task_of(key, tasks)
             order = np.argsort(task, kind="stable")
-            key, count, at = key[order], count[order], runs(task[order])
+            # The upper half has chosen the task. Of the few million fingerprints there, hardly any
+            # share the lower half; those that do are looked up in vain, at worst.
+            key, count, at = key[order].astype(np.uint32), count[order], runs(task[order])
             cells = [(task[order[a]], key[a:b].tobytes(), count[a:b].tobytes()) for a, b in zip(at[:-1], at[1:])]
             yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*cells), (pa.int32(), pa.binary(), pa.binary()))] if cells else [pa.array([], pa.int32()), pa.array([], pa.binary()), pa.array([], pa.binary())], ["task", "keys", "counts"])
 
     share = MARKS // tasks // 8 * 8
 
     def add(table: pa.Table) -> pa.Table:
-        key, count = (np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in (("keys", np.uint64), ("counts", np.int32)))
+        key, count = (np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in (("keys", np.uint32), ("counts", np.int32)))
         order = np.argsort(key)
         at = runs(key[order])
         total = np.add.reduceat(count[order], at[:-1], dtype=np.int64)
