@@ -244,28 +244,23 @@ def rebuild_gold(kept: DataFrame, spec: TableSpec, month_col: str = "ref_month")
     the rows that were inserted or changed (a row is changed when its
     fingerprint differs from the key's previous appearance); the load time
     of the last such row; and the load time of the last change as update
-    time. Rows with a NULL key part are all kept. One shuffle by key, with
-    at most one row per month per key, so no partition can be skewed; meant
-    for rebuilding Gold from a long history at once.
+    time. Rows with a NULL key part match nothing, so each month's stands in
+    a group of its own. One scan and one shuffle by key, with at most one row
+    per month per key, so no partition can be skewed.
     """
     keys, a = list(spec.keys), spec.audit
     m = F.col(month_col)
-    w = Window.partitionBy(*keys).orderBy(m)
-    seq = (kept.where(all_present(keys))
+    group = [*keys, "__alone"]
+    w = Window.partitionBy(*group).orderBy(m)
+    seq = (kept.withColumn("__alone", F.when(~all_present(keys), m))
                .withColumn("__prev", F.lag(a.fingerprint).over(w)))
     applied = (seq.where(F.col("__prev").isNull() | (F.col("__prev") != F.col(a.fingerprint)))
                   .withColumn("__new", F.col("__prev").isNull()))
     values = [F.max_by(c, F.when(F.col(c).isNotNull(), m)).alias(c)
               for c in spec.business_columns if c not in keys]
-    merged = applied.groupBy(*keys).agg(
+    merged = applied.groupBy(*group).agg(
         *values,
-        F.max(a.loaded_at).alias(a.loaded_at),
-        F.max(F.when(~F.col("__new"), F.col(a.loaded_at))).alias(a.updated_at),
+        F.max_by(a.loaded_at, m).alias(a.loaded_at),
+        F.max_by(a.loaded_at, F.when(~F.col("__new"), m)).alias(a.updated_at),
         F.max_by(a.fingerprint, m).alias(a.fingerprint))
-    columns = list(spec.silver_columns)
-    return merged.select(*columns).unionByName(kept.where(~all_present(keys)).select(*columns))
-
-
-def first_load(snapshot: DataFrame, spec: TableSpec) -> DataFrame:
-    """Gold from one snapshot when no Gold exists: one row per key group."""
-    return deduplicate(snapshot.drop(spec.audit.status), list(spec.keys), spec.audit.fingerprint)
+    return merged.select(*spec.silver_columns)

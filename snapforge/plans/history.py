@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from snapforge.operators.changes import apply_updates, classify_changes, deduplicate, rebuild_gold, upsert
+from snapforge.operators.changes import apply_updates, classify_changes, deduplicate, rebuild_gold
 from snapforge.operators.standardize import standardize
+from snapforge.plans.gold import MonthResult, apply_month, months_path
 from snapforge.plans.inputs import (
     RAW_TABLES,
     load_time,
@@ -28,13 +29,13 @@ from snapforge.plans.inputs import (
 )
 from snapforge.registry import ESTABLISHMENTS, MUNICIPALITIES
 from snapforge.sources.storage import (
+    new_run_id,
     read_or_empty,
-    read_optional,
-    read_state,
     replace_table,
     scratch_dir,
     table_exists,
     work_root,
+    write_table,
 )
 from snapforge.sources.delimited import raw_schema
 from snapforge.spec import STATUS_CHANGED, TableSpec
@@ -67,17 +68,6 @@ def kept_month(spark: SparkSession, data_dir: str, spec: TableSpec, month: str)
                        spec.audit.fingerprint)
 
 
-@dataclass
-class MonthResult:
-    table_name: str
-    ref_month: str
-    new_rows: int
-    changed_rows: int
-    unchanged_rows: int
-    gold_rows: int
-    skipped: bool = False
-
-
 @dataclass
 class Replay:
     """Outcome of applying months in order to one Gold table."""
@@ -91,56 +81,25 @@ class Replay:
         return spark.createDataFrame(rows, COUNTS_SCHEMA)
 
 
-def apply_month(spark: SparkSession, snapshot: DataFrame, spec: TableSpec, gold_path: str,
-                month: str, deduplicated: bool = False) -> MonthResult:
-    """Merge one standardized month into the Gold at ``gold_path`` and publish.
-
-    The month, its counts and the Gold size are recorded inside the published
-    version, so a month the table has already published is not applied again
-    and a rerun after a stop changes nothing.
-    """
-    state = read_state(spark, gold_path)
-    applied = (state or {}).get("applied", {})
-    if month in applied:
-        return MonthResult(spec.name, month, 0, 0, 0, int(state.get("gold_rows", -1)), skipped=True)
-    target = read_optional(spark, gold_path)
-    before = 0
-    if target is not None:
-        before = int((state or {}).get("gold_rows", -1))
-        if before < 0:
-            before = target.count()
-    result = upsert(target, snapshot, spec, load_time(month), deduplicated)
-
-    def published_state() -> dict:
-        # The counts are observed during the write itself: no second pass.
-        counts = result.counts()
-        counts["gold_rows"] = before + counts["new_rows"]
-        return {"table": spec.name, "month": month, **counts, "applied": applied | {month: counts}}
-
-    replace_table(result.table, gold_path, state=published_state)
-    final = read_state(spark, gold_path) or {}
-    return MonthResult(spec.name, month, final["new_rows"], final["changed_rows"],
-                       final["unchanged_rows"], final["gold_rows"])
-
-
 def replay_history(spark: SparkSession, raw: DataFrame, spec: TableSpec, gold_path: str,
-                   months: list[str] | None = None) -> Replay:
+                   months: list[str] | None = None, parts: int | None = None) -> Replay:
     """Apply every month of ``raw`` in order to the Gold at ``gold_path``.
 
     All months are standardized and reduced to one row per key group in one
     pass, written once as a Silver history partitioned by month (beside the
     Gold). Each month's merge then reads only its own partition, so the raw
     data is scanned once, not once per month, and each merge is one join.
+    ``parts`` stores Gold by the first key column, in so many parts.
     """
     months = months if months is not None else months_of(raw)
     out = Replay(gold_path)
-    history_path = f"{gold_path}.__silver_history"
+    history_path = f"{months_path(gold_path)}/all-{new_run_id()}"
     kept = kept_months(raw.where(F.col("ref_month").isin(months)), spec)
-    replace_table(kept, history_path, partition_by=["ref_month"])
-    history = spark.read.parquet(history_path)
+    write_table(kept, history_path, "errorifexists", partition_by=["ref_month"])
     for month in months:
-        snap = history.where(F.col("ref_month") == month).drop("ref_month")
-        out.months.append(apply_month(spark, snap, spec, gold_path, month, deduplicated=True))
+        silver = f"{history_path}/ref_month={month}"
+        out.months.append(apply_month(spark, spark.read.parquet(silver), spec, gold_path, month,
+                                      deduplicated=True, silver=silver, parts=parts))
     return out
 
 

@@ -41,9 +41,15 @@ STAGING_TAG = ".__staging_"
 PREVIOUS_TAG = ".__previous_"
 
 
+#: Ids of the writes of this process: it may remove what they made, and nothing else.
+_OWN_RUNS: set[str] = set()
+
+
 def new_run_id() -> str:
     """Sortable, unique id for one write."""
-    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    run = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    _OWN_RUNS.add(run)
+    return run
 
 
 class _Fs:
@@ -206,10 +212,14 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partitions: i
 
 
 def stage_table(df: DataFrame, path: str, partitions: int | None = None,
-                partition_by: list[str] | None = None) -> str:
-    """Write ``df`` beside ``path`` as a staged new version; return its path."""
+                partition_by: list[str] | None = None, bucket_by: tuple[str, int] | None = None) -> str:
+    """Write ``df`` beside ``path`` as a staged new version; return its path.
+    ``bucket_by`` (column, number) stores the rows by a hash of the column."""
     staged = f"{path}{STAGING_TAG}{new_run_id()}"
-    write_table(df, staged, "errorifexists", partitions, partition_by)
+    if bucket_by:
+        write_buckets(df, staged, *bucket_by)
+    else:
+        write_table(df, staged, "errorifexists", partitions, partition_by)
     return staged
 
 
@@ -272,3 +282,47 @@ def discard_staged(spark: SparkSession, staged: str) -> None:
     fs = _Fs(spark, staged)
     if not fs.fs.delete(fs.p(staged), True):
         raise OSError(f"could not remove {staged}")
+
+
+def discard_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder whose name ends with the id of a write of this process."""
+    if not any(path.endswith(run) for run in _OWN_RUNS):
+        raise ValueError(f"refusing to remove {path}: not written by this process")
+    fs = _Fs(spark, path)
+    if fs.exists(path) and not fs.fs.delete(fs.p(path), True):
+        raise OSError(f"could not remove {path}")
+
+
+def write_buckets(df: DataFrame, path: str, column: str, parts: int) -> None:
+    """Write ``df`` to a new folder in ``parts`` buckets by a hash of ``column``.
+
+    Spark writes buckets only through its catalog, so the folder is a table
+    there for the moment of the write.
+    """
+    spark, name = df.sparkSession, f"snapforge_{uuid.uuid4().hex}"
+    try:
+        df.write.format("parquet").bucketBy(parts, column).option("path", path).saveAsTable(name)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def read_buckets(spark: SparkSession, path: str, column: str, parts: int) -> DataFrame:
+    """A folder written by ``write_buckets``, read so that joins on ``column`` need no shuffle of it."""
+    name, schema = f"snapforge_{uuid.uuid4().hex}", spark.read.parquet(path).schema
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY (`{column}`) INTO {parts} BUCKETS LOCATION '{path}'")
+    try:
+        return spark.table(name).select("*")
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """The value in a small JSON file, or None when there is no such file."""
+    text = _Fs(spark, path).read_text(path)
+    return None if text is None else json.loads(text)
+
+
+def write_json(spark: SparkSession, path: str, value: Any) -> None:
+    """Write a small JSON file over the one before."""
+    _Fs(spark, path).write_text(path, json.dumps(value))

@@ -163,7 +163,10 @@ def test_late_and_repaired_archives_and_older_months_reach_gold(spark, tmp_path)
 
     one_archive(root, "2025-12", "Estabelecimentos0.zip", lines(second), 4_000)
     older = run("2025-12")["tb_estabelecimentos"]
-    assert older["ref_month"] == "2025-12" and older["new_rows"] == size() - full > 0
+    assert older["ref_month"] == "2025-12" and older["new_rows"] == size() - full == 2
+    # The older month brings one key and its own row without a number, and undoes nothing newer.
+    names = {r[1]: r[4] for r in gold_rows(spark, lake, ESTABLISHMENTS) if r[0] == "11111111"}
+    assert names == {"0001": "LOJA A", "0002": "LOJA B"}
 
 
 def test_reading_during_a_swap_moves_nothing(spark, tmp_path, monkeypatch):
