@@ -532,7 +532,67 @@ SELECT table_name, new_rows, changed_rows, unchanged_rows FROM ({MUNICIPALITY_CH
 """
 
 # Query name -> statement, for the queries whose result SQL states exactly.
+ESTABLISHMENT_TIMELINE = f"""
+WITH seq AS (
+    SELECT *, lag(sys_vlrhash) OVER (PARTITION BY {_KEYS} ORDER BY ref_month) AS __prev
+    FROM ({KEPT_ESTABLISHMENTS}) WHERE {_KEYS_PRESENT}
+)
+SELECT {_KEYS},
+       {", ".join(f"last_value({c} IGNORE NULLS) OVER w AS {c}" for c in _EST_SILVER if c not in ESTABLISHMENT_KEYS)},
+       sys_datimportacao, CASE WHEN __prev IS NOT NULL THEN sys_datimportacao END AS sys_datatualizacao, sys_vlrhash,
+       ref_month AS valid_from, lead(ref_month) OVER (PARTITION BY {_KEYS} ORDER BY ref_month) AS valid_until
+FROM seq WHERE __prev IS NULL OR __prev <> sys_vlrhash
+WINDOW w AS (PARTITION BY {_KEYS} ORDER BY ref_month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+SURVIVAL_BY_START_YEAR = f"""
+WITH e AS (
+    SELECT year(data_inicio_atividade) AS start_year,
+           CASE WHEN situacao_cadastral = 'BAIXADA' THEN year(data_situacao_cadastral) ELSE 9999 END AS closed
+    FROM ({REPLAYED_ESTABLISHMENT_GOLD})
+    WHERE year(data_inicio_atividade) <= 2025
+      AND (situacao_cadastral IS DISTINCT FROM 'BAIXADA' OR data_situacao_cadastral IS NOT NULL)
+)
+SELECT start_year::INTEGER, k::INTEGER AS years_after, count(*)::BIGINT AS started,
+       count_if(closed > start_year + k)::BIGINT AS surviving, count_if(closed > start_year + k) / count(*) AS survival_rate
+FROM e, range(0, 2026) r(k) WHERE start_year + k <= 2025 GROUP BY 1, 2
+"""
+
+_CHECK_SUM = " + ".join(f"substr(n, {k + 1}, 1)::INTEGER * {w}" for k, w in enumerate((5, 4, 3, 2, 9, 8, 7, 6, 5, 4, 3, 2)))
+_SECOND_SUM = " + ".join(f"substr(n, {k + 1}, 1)::INTEGER * {w}" for k, w in enumerate((6, 5, 4, 3, 2, 9, 8, 7, 6, 5, 4, 3)))
+CHECK_DIGIT_AUDIT = f"""
+WITH e AS (
+    SELECT DISTINCT cnpj_basico, cnpj_ordem, cnpj_dv,
+           CASE WHEN length(cnpj_basico) = 8 AND length(cnpj_ordem) = 4 THEN cnpj_basico || cnpj_ordem END AS n
+    FROM ({REPLAYED_ESTABLISHMENT_GOLD}) WHERE cnpj_basico || cnpj_ordem || cnpj_dv IS NOT NULL
+),
+a AS (SELECT *, CASE WHEN ({_CHECK_SUM}) % 11 < 2 THEN 0 ELSE 11 - ({_CHECK_SUM}) % 11 END AS x FROM e),
+b AS (SELECT *, CASE WHEN ({_SECOND_SUM} + 2 * x) % 11 < 2 THEN 0 ELSE 11 - ({_SECOND_SUM} + 2 * x) % 11 END AS y FROM a)
+SELECT cnpj_basico, cnpj_ordem, cnpj_dv, CASE WHEN n IS NOT NULL THEN x::VARCHAR || y::VARCHAR END AS expected_dv
+FROM b WHERE n IS NULL OR cnpj_dv <> x::VARCHAR || y::VARCHAR
+"""
+
+MUNICIPALITY_ORPHANS_BY_MONTH = f"""
+WITH e AS (
+    SELECT DISTINCT ref_month, idMunicipio, {_KEYS}, {_ESTABLISHMENT_CODE} AS code FROM ({SILVER_ESTABLISHMENTS}) e
+),
+m AS (SELECT DISTINCT ref_month, idMunicipio FROM ({MUNICIPALITY_SILVER})),
+f AS (SELECT x.ref_month, max(m.ref_month) AS municipality_month
+      FROM (SELECT DISTINCT ref_month FROM e) x LEFT JOIN m ON m.ref_month <= x.ref_month GROUP BY 1)
+SELECT ref_month, e.idMunicipio, municipality_month, count(*)::BIGINT AS establishments
+FROM e JOIN f USING (ref_month)
+WHERE NOT EXISTS (SELECT 1 FROM m WHERE m.ref_month = municipality_month AND m.idMunicipio = e.code)
+GROUP BY 1, 2, 3
+"""
+
+GOLD_ROLLBACK = replayed_establishments("2025-11")
+
 QUERY_SQL = {
+    "establishment_timeline": ESTABLISHMENT_TIMELINE,
+    "survival_by_start_year": SURVIVAL_BY_START_YEAR,
+    "check_digit_audit": CHECK_DIGIT_AUDIT,
+    "municipality_orphans_by_month": MUNICIPALITY_ORPHANS_BY_MONTH,
+    "gold_rollback": GOLD_ROLLBACK,
     "standardize_establishments": STANDARDIZE_ESTABLISHMENTS,
     "standardize_municipalities": STANDARDIZE_MUNICIPALITIES,
     "row_fingerprint": ROW_FINGERPRINT,

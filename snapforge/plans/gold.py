@@ -20,15 +20,21 @@ from snapforge.operators.changes import all_present, deduplicate, rebuild_gold,
 from snapforge.plans.inputs import load_time
 from snapforge.sources.storage import (
     discard_own,
+    live_path,
     new_run_id,
     publish_staged,
+    read_buckets,
     read_optional,
     read_state,
+    setting,
     stage_table,
     write_table,
 )
 from snapforge.spec import TableSpec
 
+#: Spark's setting that makes a join shuffle sides which are not partitioned by its whole key.
+CO_PARTITION = "spark.sql.requireAllClusterKeysForCoPartition"
+
 
 @dataclass
 class MonthResult:
@@ -87,6 +93,12 @@ def remerge(target: DataFrame, touched: DataFrame, history: DataFrame, spec: Tab
     return rest.select(*columns).unionByName(again.select(*columns)), counts
 
 
+def read_gold(spark: SparkSession, gold_path: str) -> DataFrame | None:
+    """The current Gold, or None when there is none; stored parts stay recognisable to joins."""
+    stored = (read_state(spark, gold_path) or {}).get("stored_by")
+    return read_buckets(spark, live_path(spark, gold_path), *stored) if stored else read_optional(spark, gold_path)
+
+
 def apply_month(spark: SparkSession, snapshot: DataFrame, spec: TableSpec, gold_path: str, month: str,
                 deduplicated: bool = False, at: datetime | None = None, archives: dict[str, str] | None = None,
                 silver: str | None = None, partitions: int | None = None, parts: int | None = None) -> MonthResult:
@@ -97,22 +109,27 @@ def apply_month(spark: SparkSession, snapshot: DataFrame, spec: TableSpec, gold_
     again, so a rerun after a stop changes nothing. ``silver`` is the folder that keeps the
     month's rows; without it a month before or equal to one already merged gets one here, and
     months merged without one cannot be followed by such a month. ``at`` is the load time that the
-    rows carry, by default the scheduled one. ``parts`` stores Gold by the first key column.
+    rows carry, by default the scheduled one.
+
+    ``parts`` stores Gold in so many parts by a hash of the first key column, and later merges keep
+    that. A month after all others is then moved to the parts, and Gold itself is not shuffled.
     """
     state = read_state(spark, gold_path) or {}
     applied = state.get("applied", {})
     if month in applied and applied[month].get("archives") == archives:
         return MonthResult(spec.name, month, 0, 0, 0, int(state.get("gold_rows", -1)), skipped=True)
     at = at or load_time(month)
-    by = (spec.keys[0], parts) if parts else None
-    target = read_optional(spark, gold_path)
+    by = (spec.keys[0], parts) if parts else state.get("stored_by")
+    target = read_gold(spark, gold_path)
     before = 0 if target is None else int(state.get("gold_rows", -1))
     if before < 0:
         before = target.count()
 
     if target is None or all(m < month for m in applied):
         merged = upsert(target, snapshot, spec, at, deduplicated)
-        staged = stage_table(merged.table, gold_path, partitions, bucket_by=by)
+        # The parts hold whole companies, so they also serve a join on the whole key.
+        with setting(spark, CO_PARTITION, "false" if by else None):
+            staged = stage_table(merged.table, gold_path, partitions, bucket_by=by)
         counts = merged.counts()
         counts["gold_rows"] = before + counts["new_rows"]
     else:
@@ -138,5 +155,5 @@ def apply_month(spark: SparkSession, snapshot: DataFrame, spec: TableSpec, gold_
 
     record = {**counts, "archives": archives, "silver": silver, "at": at.isoformat()}
     publish_staged(spark, staged, gold_path, {
-        "table": spec.name, "month": month, "published_at": at.isoformat(), **counts, "applied": applied | {month: record}})
+        "table": spec.name, "month": month, "published_at": at.isoformat(), "stored_by": by, **counts, "applied": applied | {month: record}})
     return MonthResult(spec.name, month, *(int(counts[c]) for c in ("new_rows", "changed_rows", "unchanged_rows", "gold_rows")))

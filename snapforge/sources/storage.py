@@ -14,8 +14,7 @@ rename nothing. After a stop there, the next write finishes or undoes the
 swap (``recover_table``). So these reads see the old or the new version, never
 an empty or mixed one; a plain ``spark.read.parquet`` can find no table for a
 moment. Previous versions are kept as
-rollback points and are never deleted here; pruning them is a retention
-decision left to the operator.
+rollback points; ``versions`` lists them, puts one back or removes old ones.
 
 All file operations go through Hadoop's FileSystem API. Tables need a file
 system that renames a folder in one step, such as HDFS or a local disk; on an
@@ -28,7 +27,8 @@ import json
 import tempfile
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 from urllib.parse import unquote
 
@@ -116,6 +116,20 @@ class _Fs:
         return False
 
 
+    def data_size(self, path: str) -> int:
+        """Total size of the visible data files of a directory."""
+        it, total = self.fs.listFiles(self.p(path), True), 0
+        while it.hasNext():
+            st = it.next()
+            if not str(st.getPath().getName()).startswith(("_", ".")):
+                total += int(st.getLen())
+        return total
+
+    def has_files(self, path: str) -> bool:
+        """True when the directory exists and is not empty."""
+        return self.exists(path) and len(self.fs.listStatus(self.p(path))) > 0
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
@@ -253,14 +267,15 @@ def publish_staged(spark: SparkSession, staged: str, path: str,
 
 def replace_table(df: DataFrame, path: str,
                   state: dict[str, Any] | Callable[[], dict[str, Any]] | None = None,
-                  partitions: int | None = None, partition_by: list[str] | None = None) -> str:
+                  partitions: int | None = None, partition_by: list[str] | None = None,
+                  bucket_by: tuple[str, int] | None = None) -> str:
     """Publish ``df`` as the new version of the table at ``path``.
 
     Safe when ``df`` reads the same table: the new version is fully written
     before anything is renamed. Returns the path the previous version was
     moved to ('' when none).
     """
-    staged = stage_table(df, path, partitions, partition_by)
+    staged = stage_table(df, path, partitions, partition_by, bucket_by)
     return publish_staged(df.sparkSession, staged, path, state)
 
 
@@ -293,6 +308,21 @@ def discard_own(spark: SparkSession, path: str) -> None:
         raise OSError(f"could not remove {path}")
 
 
+def is_own_run(run: str | None) -> bool:
+    """Whether a write of this process had this id."""
+    return run in _OWN_RUNS
+
+
+def discard_version(spark: SparkSession, path: str, run: str) -> None:
+    """Delete a replaced version of a table that this process wrote as ``run``."""
+    fs = _Fs(spark, path)
+    written = json.loads(fs.read_text(f"{path}/{STATE_FILE}") or "{}").get("run_id")
+    if PREVIOUS_TAG not in path.rsplit("/", 1)[-1] or written != run or not is_own_run(run):
+        raise ValueError(f"refusing to remove {path}: not a replaced version written by this process")
+    if not fs.fs.delete(fs.p(path), True):
+        raise OSError(f"could not remove {path}")
+
+
 def write_buckets(df: DataFrame, path: str, column: str, parts: int) -> None:
     """Write ``df`` to a new folder in ``parts`` buckets by a hash of ``column``.
 
@@ -326,3 +356,16 @@ def read_json(spark: SparkSession, path: str) -> Any:
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
     """Write a small JSON file over the one before."""
     _Fs(spark, path).write_text(path, json.dumps(value))
+
+
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str | None) -> Iterator[None]:
+    """A session setting that holds for a block; None leaves it as it is."""
+    before = spark.conf.get(key, None)
+    if value is not None:
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if value is not None:
+            spark.conf.unset(key) if before is None else spark.conf.set(key, before)
