@@ -96,13 +96,6 @@ def change_counts(classified: DataFrame, audit: AuditColumns = AuditColumns()) -
     ]
 
 
-def change_summary(classified: DataFrame, keys: Sequence[str],
-                   audit: AuditColumns = AuditColumns()) -> DataFrame:
-    """New, changed and unchanged counts after per-key deduplication."""
-    kept = deduplicate(classified, keys, audit.fingerprint)
-    return kept.agg(*change_counts(kept, audit))
-
-
 def apply_updates(target: DataFrame, changed: DataFrame, keys: Sequence[str],
                   at: datetime | None, audit: AuditColumns = AuditColumns()) -> DataFrame:
     """Overlay changed rows on the target, column by column.

@@ -27,13 +27,3 @@ def numeric_code(c: Column) -> Column:
     """A text code read as a base-10 64-bit integer; NULL when not a number,
     so such rows never match an integer key."""
     return to_long(c)
-
-
-def join_dimension(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
-                   how: str = "inner", max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Join a fact table to a dimension whose integer key the fact stores as
-    text. The fact key is read as an integer (junk gives NULL, never an
-    error) into ``__code``; the dimension is broadcast when its size allows."""
-    keyed = fact.withColumn("__code", numeric_code(F.col(fact_key)))
-    d = broadcast_if_small(dim, max_broadcast_rows)
-    return keyed.join(d, keyed["__code"] == d[dim_key], how)

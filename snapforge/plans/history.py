@@ -8,7 +8,6 @@ plan never carries months 1..N-1.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +28,7 @@ from snapforge.plans.inputs import (
 )
 from snapforge.registry import ESTABLISHMENTS, MUNICIPALITIES
 from snapforge.sources.storage import (
+    file_stamp,
     new_run_id,
     read_or_empty,
     replace_table,
@@ -108,19 +108,11 @@ def replay_history(spark: SparkSession, raw: DataFrame, spec: TableSpec, gold_pa
 _REPLAYS: dict[tuple, Replay] = {}
 
 
-def _input_signature(data_dir: str, spec: TableSpec) -> tuple:
-    path = table_path(data_dir, RAW_TABLES[spec.name])
-    try:
-        st = os.stat(path)
-        return (os.path.abspath(path), st.st_size, st.st_mtime_ns)
-    except OSError:
-        return (path,)
-
-
 def replayed(spark: SparkSession, data_dir: str, spec: TableSpec) -> Replay:
     """The replay of every landed month of one table, published under the
     session's work folder; reused while the inputs are unchanged."""
-    key = (_input_signature(data_dir, spec), spec.name, work_root(spark))
+    path = table_path(data_dir, RAW_TABLES[spec.name])
+    key = (path, file_stamp(spark, path), spec.name, work_root(spark))
     done = _REPLAYS.get(key)
     if done is not None and table_exists(spark, done.gold_path):
         return done
@@ -146,14 +138,21 @@ def first_load_table(spark: SparkSession, data_dir: str, spec: TableSpec, month:
 # ---------------------------------------------------------------------------
 # Jobs over a data folder: each takes (spark, data_dir) and returns a DataFrame.
 
+def published_silver(spark: SparkSession, data_dir: str, spec: TableSpec, month: str) -> DataFrame:
+    """A month's Silver, published as the table's current one and read back."""
+    path = f"{scratch_dir(spark, 'silver')}/{spec.name}"
+    replace_table(standardized_month(spark, data_dir, spec, month), path, {"table": spec.name, "month": month})
+    return spark.read.parquet(path)
+
+
 def standardize_establishments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver establishments of 2025-09, stamped 2025-09-05 08:00 UTC."""
-    return standardized_month(spark, data_dir, ESTABLISHMENTS, "2025-09")
+    return published_silver(spark, data_dir, ESTABLISHMENTS, "2025-09")
 
 
 def standardize_municipalities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver municipalities of 2025-10, stamped 2025-10-05 08:00 UTC."""
-    return standardized_month(spark, data_dir, MUNICIPALITIES, "2025-10")
+    return published_silver(spark, data_dir, MUNICIPALITIES, "2025-10")
 
 
 def row_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -245,8 +244,7 @@ def staged_table_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     path = first_load_table(spark, data_dir, spec, "2025-08")
     current = spark.read.parquet(path)
     snap = standardized_month(spark, data_dir, spec, "2025-09")
-    kept = deduplicate(classify_changes(snap, current, list(spec.keys), spec.audit),
-                       list(spec.keys), spec.audit.fingerprint)
+    kept = classify_changes(deduplicate(snap, list(spec.keys), spec.audit.fingerprint), current, list(spec.keys), spec.audit)
     changed = kept.where(F.col(spec.audit.status) == STATUS_CHANGED).drop(spec.audit.status)
     replace_table(apply_updates(current, changed, list(spec.keys), load_time("2025-09"), spec.audit), path,
                   {"table": spec.name, "month": "2025-09"})

@@ -138,8 +138,7 @@ def change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     for spec in (ESTABLISHMENTS, MUNICIPALITIES):
         gold = spark.read.parquet(first_load_table(spark, data_dir, spec, "2025-08"))
         snap = standardized_month(spark, data_dir, spec, "2025-09")
-        kept = deduplicate(classify_changes(snap, gold, list(spec.keys), spec.audit),
-                           list(spec.keys), spec.audit.fingerprint)
+        kept = classify_changes(deduplicate(snap, list(spec.keys), spec.audit.fingerprint), gold, list(spec.keys), spec.audit)
         frames.append(kept.agg(F.lit(spec.name).alias("table_name"), *change_counts(kept, spec.audit)))
     return frames[0].unionByName(frames[1])
 
@@ -150,7 +149,7 @@ def split_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     spec = ESTABLISHMENTS
     gold = spark.read.parquet(first_load_table(spark, data_dir, spec, "2025-08"))
     snap = standardized_month(spark, data_dir, spec, "2025-09")
-    kept = deduplicate(classify_changes(snap, gold, KEYS, spec.audit), KEYS, spec.audit.fingerprint)
+    kept = classify_changes(deduplicate(snap, KEYS, spec.audit.fingerprint), gold, KEYS, spec.audit)
     inserts, updates = split_inserts_updates(kept, spec.audit)
     return inserts.unionByName(updates)
 
@@ -160,7 +159,7 @@ def apply_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     spec = ESTABLISHMENTS
     gold = spark.read.parquet(first_load_table(spark, data_dir, spec, "2025-08"))
     snap = standardized_month(spark, data_dir, spec, "2025-09")
-    kept = deduplicate(classify_changes(snap, gold, KEYS, spec.audit), KEYS, spec.audit.fingerprint)
+    kept = classify_changes(deduplicate(snap, KEYS, spec.audit.fingerprint), gold, KEYS, spec.audit)
     changed = kept.where(F.col(spec.audit.status) == STATUS_CHANGED).drop(spec.audit.status)
     return overlay(gold, changed, KEYS, load_time("2025-09"), spec.audit)
 

@@ -75,11 +75,3 @@ ESTABLISHMENTS = TableSpec(
 
 # Routing order matters: the first spec whose prefix starts a file name wins.
 REGISTRY_SPECS = (MUNICIPALITIES, ESTABLISHMENTS)
-
-
-def spec_by_name(name: str) -> TableSpec:
-    """The preset spec of a registry table name."""
-    for spec in REGISTRY_SPECS:
-        if spec.name == name:
-            return spec
-    raise KeyError(f"no registry table named {name!r}")

@@ -369,3 +369,13 @@ def setting(spark: SparkSession, key: str, value: str | None) -> Iterator[None]:
     finally:
         if value is not None:
             spark.conf.unset(key) if before is None else spark.conf.set(key, before)
+
+
+def file_stamp(spark: SparkSession, path: str) -> tuple[int, int]:
+    """Total size and latest change of a file or folder, wherever it lies."""
+    fs = _Fs(spark, path)
+    it, size, changed = fs.fs.listFiles(fs.p(path), True), 0, 0
+    while it.hasNext():
+        st = it.next()
+        size, changed = size + int(st.getLen()), max(changed, int(st.getModificationTime()))
+    return size, changed

@@ -189,3 +189,10 @@ def test_archive_paths_of_object_stores():
     assert file_system_uri("s3a://bucket/2026-01/a.zip") == "s3://bucket/2026-01/a.zip"
     with pytest.raises(UnsupportedPath):
         _open("nowhere://bucket/a.zip")
+
+
+def test_store_settings_reach_the_archive_reader():
+    from snapforge.sources.archives import store_arguments
+    settings = {"fs.s3a.endpoint": "http://store.local:9000", "fs.s3a.access.key": "made-up", "fs.s3a.path.style.access": "true"}
+    assert store_arguments(settings.get) == {"scheme": "http", "endpoint_override": "store.local:9000", "access_key": "made-up", "force_virtual_addressing": False}
+    assert store_arguments({}.get) == {}
