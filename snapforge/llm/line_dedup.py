@@ -134,11 +134,11 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     the same doc_id and text count as one and keep the same lines. A column ``n_chars``
     is set to the new length.
     """
-    gone = repeated_lines(docs).select(F.col("doc_id").alias("line_doc"), F.col("text_id").alias("line_text"), "gone")
+    gone = repeated_lines(docs).select(F.col("doc_id").alias("line_doc"), F.col("text_id").alias("line_text"), F.col("gone").alias("line_gone"))
     rows = docs.join(gone, (F.col("doc_id") == F.col("line_doc")) & (F.xxhash64("text") == F.col("line_text")), "left")
-    left = F.array_join(F.filter(F.split("text", "\n"), lambda line, at: ~F.array_contains("gone", at)), "\n")
-    rows = rows.withColumn("text", F.when(F.col("gone").isNull(), F.col("text")).otherwise(left))
-    rows = rows.filter(F.col("gone").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    left = F.array_join(F.filter(F.split("text", "\n"), lambda line, at: ~F.array_contains("line_gone", at)), "\n")
+    rows = rows.withColumn("text", F.when(F.col("line_gone").isNull(), F.col("text")).otherwise(left))
+    rows = rows.filter(F.col("line_gone").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     if "n_chars" in docs.columns:
-        rows = rows.withColumn("n_chars", F.when(F.col("gone").isNull(), F.col("n_chars")).otherwise(F.length("text")))
+        rows = rows.withColumn("n_chars", F.when(F.col("line_gone").isNull(), F.col("n_chars")).otherwise(F.length("text")))
     return rows.select(docs.columns)

@@ -103,8 +103,10 @@ def copies(docs: DataFrame, prior: Column | None = None) -> DataFrame:
 def mix(docs: DataFrame) -> DataFrame:
     """The documents of the mix with all their columns, each as often as it is taken, numbered by ``copy``.
 
+    A column ``copy`` of the input, as a mix made earlier has, is replaced.
+
     Rows with the same doc_id and text get the same number of copies; a null doc_id is a value like others.
     """
     chosen = copies(docs).filter("copies > 0").groupBy(F.col("doc_id").alias("mix_doc"), F.col("text_id").alias("mix_text")).agg(F.max("copies").alias("mix_copies"))
     rows = docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("mix_doc")) & (F.xxhash64("text") == F.col("mix_text")))
-    return rows.select(*docs.columns, F.explode(F.sequence(F.lit(1), "mix_copies")).alias("copy"))
+    return rows.select(*[c for c in docs.columns if c != "copy"], F.explode(F.sequence(F.lit(1), "mix_copies")).alias("copy"))

@@ -8,7 +8,9 @@ document with a smaller doc_id. The work is split so that it stays linear:
    that are filed in two documents or more are looked at further.
 2. The stretches of text around these phrases go to the shard of their phrase.
    Equal stretches go once. The shard confirms which windows recur, compiles them
-   into an Aho-Corasick automaton and streams the stretches through it.
+   into an Aho-Corasick automaton and streams the stretches through it. A phrase
+   that has too many stretches for one shard is given up: its windows go one by
+   one, each to the shard of its own words.
 3. The places found are cut out of the documents.
 """
 
@@ -82,6 +84,18 @@ def _owners(size: int):
     return run
 
 
+def _spread_common(stretches: DataFrame, size: int) -> DataFrame:
+    """Cuts the stretches of very common phrases into single windows, filed under their own words."""
+    common = stretches.groupBy("phrase").count().filter(F.col("count") > SHARD // 2).select("phrase")
+    common = saved(common, "common-phrases")
+    spelled = F.split("words", " ")
+    windows = F.transform(F.sequence(F.lit(0), F.size(spelled) - size), lambda k: F.array_join(F.slice(spelled, k + 1, size), " "))
+    cut = stretches.join(common, "phrase").select("doc_id", "copy", F.col("at").alias("first"), F.posexplode(windows).alias("k", "words"))
+    own = F.xxhash64("words", F.lit(1))
+    cut = cut.select("doc_id", "copy", (F.col("first") + F.col("k")).alias("at"), own.alias("phrase"), "words", own.alias("stretch"))
+    return stretches.join(common, "phrase", "left_anti").select(cut.columns).union(cut)
+
+
 def remove_repeats(docs: DataFrame, size: int = WINDOW) -> DataFrame:
     """Per document: doc_id, n_words, n_removed and ``kept``, the words left, joined by one space.
 
@@ -116,6 +130,7 @@ def remove_repeats(docs: DataFrame, size: int = WINDOW) -> DataFrame:
     keyed = docs.withColumn("copy", F.xxhash64("text"))
     stretches = map_texts(keyed.join(found, "doc_id"), cut, "doc_id long, copy long, at long, phrase long, words string")
     stretches = saved(stretches.withColumn("stretch", F.xxhash64("words", F.lit(1))), "stretches")
+    stretches = _spread_common(stretches, size)
     distinct = stretches.groupBy("phrase", "stretch", "words").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     shards = 1 + stretches.count() // SHARD
     owners = distinct.groupBy(F.pmod("phrase", F.lit(shards)).alias("shard")).applyInArrow(_owners(size), "stretch long, owners array<long>")

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 
+from snapforge.llm import substring_dedup
 from snapforge.llm.components import connected_components
 from snapforge.llm.jaccard_join import drop_near_duplicates, linked_groups, near_duplicates
 from snapforge.llm.line_dedup import drop_repeated_lines
@@ -61,8 +62,7 @@ def test_components_of_chains_and_stars(spark):
     assert found == {k: 1 for k in range(1, 41)} | {k: 100 for k in range(100, 130)}
 
 
-def test_repeated_passages_equal_brute_force(spark):
-    docs = corpus(spark)
+def check_passages(docs):
     texts = {r.doc_id: words(r.text) for r in docs.collect()}
     first = {}
     for i, w in sorted(texts.items()):
@@ -76,6 +76,25 @@ def test_repeated_passages_equal_brute_force(spark):
     assert sum(n for _, n, _ in expected.values()) > 100
 
 
+def test_repeated_passages_equal_brute_force(spark):
+    check_passages(corpus(spark))
+
+
+def test_passages_around_common_phrases(spark, monkeypatch):
+    rng = random.Random(9)
+    texts = [f"{sentence(rng, 12)} one two three {sentence(rng, 12)} four five six {sentence(rng, 12)}" for _ in range(60)]
+    texts += [f"new start {t} and end" for t in texts[::5]]
+    monkeypatch.setattr(substring_dedup, "SHARD", 20)
+    check_passages(corpus(spark, texts))
+
+
+def test_a_common_phrase_among_more_words_than_one_automaton_can_tell_apart(spark):
+    docs = spark.range(60_000).selectExpr("id as doc_id", "concat_ws(' ', transform(sequence(0, 9), k -> concat(char(97 + k), id)), 'one two three', transform(sequence(10, 19), k -> concat(char(97 + k), id))) as text")
+    copies = docs.filter("doc_id < 100").selectExpr("doc_id + 100000 as doc_id", "text")
+    found = remove_repeats(docs.union(copies)).filter("n_removed > 0").collect()
+    assert {(r.doc_id, r.n_words, r.n_removed) for r in found} == {(100_000 + k, 23, 23) for k in range(100)}
+
+
 def test_repeated_lines_keep_their_first_place(spark):
     rng = random.Random(8)
     long = [f"word{rng.randrange(10**6)}" for _ in range(300)]
@@ -95,6 +114,11 @@ def test_short_lines_and_lines_without_spaces_repeat_too(spark):
     assert {r.doc_id: r.text for r in found} == {0: texts[0], 1: "\ntwo", 2: "three"}
 
 
+def test_lines_of_a_table_with_a_column_gone(spark):
+    docs = spark.createDataFrame([(1, "the same long line of text", 5), (2, "the same long line of text\nmore", 6)], "doc_id long, text string, gone int")
+    assert sorted(map(tuple, drop_repeated_lines(docs).collect())) == [(1, "the same long line of text", 5), (2, "more", 6)]
+
+
 def test_empty_tables(spark):
     docs = empty(spark)
     for job in (near_duplicates, drop_near_duplicates, remove_repeats, drop_repeated_lines):
