@@ -7,6 +7,7 @@ import numpy as np
 from snapforge.llm import substring_dedup
 from snapforge.llm.components import connected_components
 from snapforge.llm.jaccard_join import drop_near_duplicates, linked_groups, near_duplicates
+from snapforge.llm import line_dedup
 from snapforge.llm.line_dedup import drop_repeated_lines
 from snapforge.llm.substring_dedup import remove_repeats
 from texts import corpus, empty, sentence
@@ -165,3 +166,10 @@ def test_near_lines_meet_beside_unlike_ones(spark):
     copies = [line[:-1] + "x" for line in lines]
     left = drop_repeated_lines(spark.createDataFrame([*enumerate(lines + copies)], "doc_id long, text string"))
     assert sorted(r.doc_id for r in left.collect()) == list(range(40))
+
+
+def test_a_long_line_moves_few_keys(spark):
+    words = sentence(random.Random(14), 60).split()
+    lines = spark.createDataFrame([(words, " ".join(words), ["", *words, ""])], "words array<string>, spelled string, padded array<string>")
+    keys = lines.select(line_dedup._word_keys().alias("keys")).first().keys
+    assert len({k.key for k in keys}) == len(keys) == 8 and all(k.p > 0 for k in keys)
