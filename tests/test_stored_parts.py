@@ -2,12 +2,12 @@
 
 from pyspark.sql import functions as F
 
-from snapforge.operators.changes import upsert
+from snapforge.operators.changes import rebuild_gold, upsert
 from snapforge.plans.gold import CO_PARTITION, read_gold
-from snapforge.plans.history import final_gold, kept_month, replay_history
+from snapforge.plans.history import final_gold, kept_month, kept_months, replay_history
 from snapforge.plans.inputs import load_time, raw_rows
 from snapforge.registry import ESTABLISHMENTS
-from snapforge.sources.storage import setting
+from snapforge.sources.storage import read_buckets, read_state, setting
 from snapforge.sources.versions import restore
 from test_late_archives import whole
 
@@ -28,3 +28,15 @@ def test_merges_keep_the_parts_and_do_not_shuffle_gold(spark, small_dir, tmp_pat
         merged = upsert(read_gold(spark, path), spark.read.parquet(snapshot), ESTABLISHMENTS, load_time("2026-01"), deduplicated=True).table
         plan = merged._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning(cnpj_basico") == plan.count("Exchange") == 1
+
+
+def test_a_replay_shuffles_every_row_once(spark, small_dir, tmp_path):
+    path, raw = f"{tmp_path}/gold", raw_rows(spark, small_dir, ESTABLISHMENTS)
+    rebuilt = rebuild_gold(kept_months(raw, ESTABLISHMENTS), ESTABLISHMENTS)
+    assert rebuilt._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    replay_history(spark, raw, ESTABLISHMENTS, path)
+    state = read_state(spark, path)
+    with setting(spark, CO_PARTITION, "false"):
+        month = read_buckets(spark, state["applied"]["2026-01"]["silver"], *state["stored_by"])
+        merged = upsert(read_gold(spark, path), month, ESTABLISHMENTS, load_time("2026-01"), deduplicated=True).table
+        assert "Exchange" not in merged._jdf.queryExecution().executedPlan().toString()
