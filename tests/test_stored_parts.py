@@ -40,3 +40,9 @@ def test_a_replay_shuffles_every_row_once(spark, small_dir, tmp_path):
         month = read_buckets(spark, state["applied"]["2026-01"]["silver"], *state["stored_by"])
         merged = upsert(read_gold(spark, path), month, ESTABLISHMENTS, load_time("2026-01"), deduplicated=True).table
         assert "Exchange" not in merged._jdf.queryExecution().executedPlan().toString()
+
+
+def test_gold_stored_in_parts_is_packed_tightly(spark, small_dir, tmp_path):
+    path = f"{tmp_path}/gold"
+    replay_history(spark, raw_rows(spark, small_dir, ESTABLISHMENTS), ESTABLISHMENTS, path, ["2025-08", "2025-09"])
+    assert all(f.endswith(".zstd.parquet") for f in spark.read.parquet(path).inputFiles())
