@@ -173,3 +173,32 @@ def test_a_long_line_moves_few_keys(spark):
     lines = spark.createDataFrame([(words, " ".join(words), ["", *words, ""])], "words array<string>, spelled string, padded array<string>")
     keys = lines.select(line_dedup._word_keys().alias("keys")).first().keys
     assert len({k.key for k in keys}) == len(keys) == 8 and all(k.p > 0 for k in keys)
+
+
+def test_unlike_lines_with_a_widespread_passage_are_not_compared(spark, monkeypatch):
+    rng, counts = random.Random(15), []
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(7))
+    passage = "understandable agreements notwithstanding circumstances respectively"
+    lines = [f"{passage} {' '.join(word() for _ in range(30))}" for _ in range(80)]
+    copies = [line[:-1] + "x" for line in lines]
+    saved = line_dedup.saved
+
+    def counted(frame, name):
+        written = saved(frame, name)
+        counts.extend([written.count()] if name == "line-pairs" else [])
+        return written
+
+    monkeypatch.setattr(line_dedup, "saved", counted)
+    left = drop_repeated_lines(spark.createDataFrame([*enumerate(lines + copies)], "doc_id long, text string"))
+    assert sorted(r.doc_id for r in left.collect()) == list(range(80))
+    assert sum(counts) < 5 * len(lines)
+
+
+def test_an_edit_changes_few_bits_of_a_short_line(spark):
+    line = "今天天气很好我们一起去公园散步吧 and then home"
+    edited = [line, *(line[:k] + new + line[k + 1 :] for k in range(len(line)) for new in ("", "x", line[k] + "x"))]
+    cut = [[t[k : k + 3] for k in range(len(t) - 2)] + [t[-2:]] for t in (e.replace(" ", "") for e in edited)]
+    rows = spark.createDataFrame([*enumerate(cut)], "id int, runs array<string>").select("id", line_dedup._run_bits().alias("bits")).collect()
+    bits = [b for _, b in sorted(map(tuple, rows))]
+    changed = [sum(((x ^ y) & (2**64 - 1)).bit_count() for x, y in zip(bits[0], b)) for b in bits]
+    assert 0 < max(changed) <= 6 and sum(((x) & (2**64 - 1)).bit_count() for x in bits[0]) > 20
